@@ -68,8 +68,7 @@ def training_table_one_row_per_listing(spark: SparkSession, data_dir: str) -> Da
     return written.select(*TRAINING_SHOWN)
 
 
-_SELECTED = """c.reference, c.vehicle_id, c.owner_correlation_id, c.date_snapshot,
-  o.nb_options, o.options, o.total_options_price, p.ccl_type_de_bien, p.niveau_pack,
+_ENRICHED = """c.*, o.nb_options, o.options, o.total_options_price, p.ccl_type_de_bien, p.niveau_pack,
   s.nb_place_parking, s.selection_pack, s.total_price, s.total_price_hors_option"""
 
 _JOINS = """FROM cohort c
@@ -78,21 +77,27 @@ LEFT JOIN (SELECT DISTINCT vehicle_id, nb_options, options, total_options_price
 LEFT JOIN packages p ON upper(c.owner_correlation_id) = p.ccl_numero
 LEFT JOIN spend s ON upper(c.owner_correlation_id) = s.ccl_numero"""
 
-INFERENCE_TABLE_BUILD_SQL = f"""
-WITH {COHORT_CTE}, {SELLER_CTES}
-SELECT {_SELECTED}
+# The 63 columns of the inference table, as a named subquery ``inference``.
+INFERENCE_CTE = f"""{COHORT_CTE}, {SELLER_CTES},
+inference AS (
+SELECT {_ENRICHED}
 {_JOINS}
-"""
+)"""
 
-TRAINING_TABLE_BUILD_SQL = f"""
-WITH {COHORT_CTE}, {CLEAN_COUNTERS_CTE}, {SELLER_CTES},
+# The 66 columns of the training table, as a named subquery ``training``.
+TRAINING_CTE = f"""{COHORT_CTE}, {CLEAN_COUNTERS_CTE}, {SELLER_CTES},
 {events_cte('contacts_ev', CONTACT_FILTER)}, {latest_day_total_cte('contacts', 'contacts_ev', 'total_ic')},
 {events_cte('listing_ev', IMPRESSION_FILTER)}, {latest_day_total_cte('listing', 'listing_ev', 'total_listing')},
-{events_cte('detail_ev', DETAIL_FILTER)}, {latest_day_total_cte('detail', 'detail_ev', 'total_detail')}
-SELECT {_SELECTED},
+{events_cte('detail_ev', DETAIL_FILTER)}, {latest_day_total_cte('detail', 'detail_ev', 'total_detail')},
+training AS (
+SELECT {_ENRICHED},
   ic.total_ic AS nb_ic, li.total_listing AS nb_listing, de.total_detail AS nb_detail
 {_JOINS}
 LEFT JOIN contacts ic ON ic.reference = c.reference
 LEFT JOIN listing li ON li.reference = c.reference
 LEFT JOIN detail de ON de.reference = c.reference
-"""
+)"""
+
+INFERENCE_TABLE_BUILD_SQL = f"WITH {INFERENCE_CTE} SELECT {', '.join(INFERENCE_SHOWN)} FROM inference"
+
+TRAINING_TABLE_BUILD_SQL = f"WITH {TRAINING_CTE} SELECT {', '.join(TRAINING_SHOWN)} FROM training"
