@@ -11,7 +11,10 @@ from carlead.jobs.sqlparts import COHORT_CTE, PARTITION_DATE
 from carlead.operators import listings as L
 from carlead.operators import statistics as ST
 from carlead.operators.vehicles import catalog_price_join as join_catalog_price
-from carlead.plans.features import with_text_features
+from carlead.plans.features import feature_table, with_text_features
+from carlead.session import run_folder
+from carlead.sources.catalog import write_parquet
+from carlead.sources.csv import csv_sink
 from carlead.schemas import COHORT_COLUMNS, COHORT_FIELDS
 from carlead.sources.tables import Tables
 
@@ -260,3 +263,34 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = ST.apply_target_encoding(rows, stats)
     return encoded.select(*KEY, *ST.ENCODINGS.values())
 
+
+
+FEATURE_COLUMNS = [
+    "zip_prefix",
+    "motor_type",
+    "options_norm",
+    "has_options",
+    "diff_warranty",
+    "diff_circulation",
+    "color",
+    "adjective",
+    "color_lang",
+    "v_version_id",
+    "v_specs_price",
+    "trim_level_normalized",
+    *ST.ENCODINGS.values(),
+]
+
+
+def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive every feature of the training table, save the fitted encoders and export the rows.
+
+    The feature rows are written as Parquet (read back, cutting the lineage)
+    and exported as a headed CSV folder for training tools outside Spark.
+    """
+    rows, encoders = feature_table(training_table(spark, data_dir), Tables(spark, data_dir).vehicle_catalog)
+    folder = run_folder(spark, "feature_table_build")
+    encoders.save(f"{folder}/encoders")
+    written = write_parquet(rows, f"{folder}/features")
+    csv_sink(written, f"{folder}/features_csv")
+    return written.select(*KEY, "vehicle_id", "nb_ic", *FEATURE_COLUMNS)

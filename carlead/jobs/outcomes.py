@@ -33,6 +33,8 @@ def clean_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_COUNTERS_SQL = f"WITH {CLEAN_COUNTERS_CTE} SELECT * FROM clean"
 
+CLEAN_COUNTERS_DISTINCT_SQL = f"WITH {CLEAN_COUNTERS_CTE} SELECT DISTINCT * FROM clean"
+
 
 def impression_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result-page impression counters as (listing, event day, running total)."""
