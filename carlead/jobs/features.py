@@ -137,26 +137,21 @@ FROM hits"""
 
 def split_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exterior colour text split into a canonical colour and a descriptive adjective."""
-    rows = distinct_cohort(spark, data_dir)
-    parts = colors.split_color(F.col("vehicle_external_color"))
-    return rows.select(*KEY, parts["color"].alias("color"), parts["adjective"].alias("adjective"))
+    rows = distinct_cohort(spark, data_dir).select(*KEY, "vehicle_external_color")
+    return colors.with_color_split(rows, "vehicle_external_color").select(*KEY, "color", "adjective")
 
 
 def tag_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language code of each new listing's colour phrase, or ``'Unknown'``."""
-    rows = distinct_cohort(spark, data_dir)
-    return rows.select(
-        *KEY, "vehicle_external_color", language.tag_language(F.col("vehicle_external_color")).alias("lang")
-    )
+    rows = distinct_cohort(spark, data_dir).select(*KEY, "vehicle_external_color")
+    return language.with_language(rows, "vehicle_external_color", "lang")
 
 
 def extract_adjectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjectives and adjective pairs of each English or French colour phrase."""
     rows = distinct_cohort(spark, data_dir).select(*KEY, "vehicle_external_color")
-    tagged = rows.withColumn("lang", language.tag_language(F.col("vehicle_external_color")))
-    return tagged.withColumn(
-        "adjectives", language.extract_adjectives(F.col("vehicle_external_color"), F.col("lang"))
-    )
+    tagged = language.with_language(rows, "vehicle_external_color", "lang")
+    return language.with_adjectives(tagged, "vehicle_external_color", "lang", "adjectives")
 
 
 def priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:

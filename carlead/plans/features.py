@@ -27,8 +27,6 @@ def with_text_features(rows: DataFrame) -> DataFrame:
         age = dates.vehicle_age_days()
     else:
         age = (F.year("date_snapshot") - F.col("vehicle_year")) * F.lit(365)
-    colour_text = F.col("vehicle_external_color")
-    lang = language.tag_language(colour_text)
     staged = rows.withColumns(
         {
             "zip_prefix": text.postal_prefix(F.col("zip_code")),
@@ -37,11 +35,10 @@ def with_text_features(rows: DataFrame) -> DataFrame:
             "has_options": text.has_options(F.col("options")),
             "diff_warranty": dates.warranty_days(),
             "diff_circulation": age,
-            "color_lang": lang,
         }
     )
-    parts = colors.split_color(colour_text, F.col("color_lang"))
-    return staged.withColumns({"color": parts["color"], "adjective": parts["adjective"]})
+    staged = language.with_language(staged, "vehicle_external_color", "color_lang")
+    return colors.with_color_split(staged, "vehicle_external_color")
 
 
 @dataclass

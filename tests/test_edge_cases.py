@@ -170,21 +170,24 @@ def test_extract_color(spark, phrase, raw, french):
 ])
 def test_split_color(spark, phrase, colour, adjective):
     df = spark.createDataFrame([(phrase,)], "t string")
-    parts = colors.split_color(F.col("t"))
-    assert tuple(df.select(parts["color"], parts["adjective"]).first()) == (colour, adjective)
+    split = colors.with_color_split(df, "t")
+    assert tuple(split.select("color", "adjective").first()) == (colour, adjective)
 
 
 @pytest.mark.parametrize("phrase,lang", [("Black metallic", "en"), ("bleu nacré mat", "fr"), ("schwarz matt", "de"),
                                          ("azul oscuro", "es"), ("xyz 42", "Unknown"), (None, "Unknown")])
 def test_tag_language(spark, phrase, lang):
     df = spark.createDataFrame([(phrase,)], "t string")
-    assert df.select(language.tag_language(F.col("t"))).first()[0] == lang
+    assert language.with_language(df, "t", "lang").first().lang == lang
 
 
 def test_extract_adjectives_orders_spans(spark):
-    df = spark.createDataFrame([("clair et brillant",), ("schwarz matt",), ("rouge",)], "t string")
-    got = [r[0] for r in df.select(language.extract_adjectives(F.col("t"))).collect()]
-    assert got == [["clair", "clair et brillant", "brillant"], ["schwarz"], ["rouge"]]
+    df = spark.createDataFrame(
+        [(0, "clair et brillant"), (1, "schwarz matt"), (2, "rouge"), (3, None), (4, "Black metallic")], "i int, t string"
+    )
+    tagged = language.with_language(df, "t", "lang")
+    got = [r.adjectives for r in language.with_adjectives(tagged, "t", "lang").orderBy("i").collect()]
+    assert got == [["clair", "clair et brillant", "brillant"], ["schwarz"], ["rouge"], None, ["metallic"]]
 
 
 def test_trim_index_example(spark):
