@@ -15,7 +15,7 @@ from carlead.jobs.sqlparts import (
     latest_day_total_cte,
 )
 from carlead.plans import tables as T
-from carlead.session import work_dir
+from carlead.session import run_folder, work_dir
 from carlead.sources.catalog import replace_table
 from carlead.sources.tables import Tables
 
@@ -49,15 +49,15 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the 66-column training table, replacing the previous one."""
-    written = replace_table(training_table(spark, data_dir), "training_table", f"{work_dir(spark)}/tables/training_table")
+    plan = T.training_table(Tables(spark, data_dir), staging=run_folder(spark, "training_table_build"))
+    written = replace_table(plan, "training_table", f"{work_dir(spark)}/tables/training_table")
     return written.select(*TRAINING_SHOWN)
 
 
 def inference_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the 63-column inference table, separate from the training table."""
-    written = replace_table(
-        inference_table(spark, data_dir), "inference_table", f"{work_dir(spark)}/tables/inference_table"
-    )
+    plan = T.inference_table(Tables(spark, data_dir), staging=run_folder(spark, "inference_table_build"))
+    written = replace_table(plan, "inference_table", f"{work_dir(spark)}/tables/inference_table")
     return written.select(*INFERENCE_SHOWN)
 
 

@@ -67,7 +67,7 @@ WITH {CALENDAR_CTE}, {LINES_CTE}, {active_days_cte('days', ALL_SQL)} SELECT * FR
 
 def package_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller, day and product: the package label held by valid pack-family lines."""
-    return S.package_label(_active_days(spark, data_dir, config.PACK_FAMILIES))
+    return S.package_label(_active_days(spark, data_dir, config.ALL_FAMILIES), config.PACK_FAMILIES)
 
 
 _PACK_CTES = f"{CALENDAR_CTE}, {LINES_CTE}, {active_days_cte('pack_days', PACK_SQL)}, {TIERS_CTE}"

@@ -65,17 +65,26 @@ def subscription_active_days(valid_lines: DataFrame, calendar: DataFrame) -> Dat
     return active_interval_join(valid_lines, calendar).select(*LINE_FIELDS)
 
 
-def package_label(active_days: DataFrame) -> DataFrame:
+def package_label(active_days: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
     """Per seller, day, goods type, showcase type and product name: the package label.
 
     ``'Pack MOTO'`` for motorbike goods, else the showcase type, else the
-    product name. Duplicate lines collapse.
+    product name. Duplicate lines collapse. With ``families``, only lines of
+    those families count; they are selected inside the aggregate rather than
+    by a filter, so a plan that also uses all lines (daily spend) shares the
+    same scans and calendar broadcast.
     """
     keys = ["ccl_numero", "date_snapshot", "ccl_type_de_bien", "produit_type_vitrine", "produit_nom"]
     label = F.when(F.col("ccl_type_de_bien") == config.MOTO_GOODS_TYPE, F.lit(config.MOTO_PACKAGE_LABEL)).otherwise(
         F.coalesce(F.col("produit_type_vitrine"), F.col("produit_nom"))
     )
-    return active_days.groupBy(*keys).agg(F.max(label).alias("niveau_pack"))
+    if families is None:
+        return active_days.groupBy(*keys).agg(F.max(label).alias("niveau_pack"))
+    member = F.col("product_famille_de_produit").isin(*families)
+    grouped = active_days.groupBy(*keys).agg(
+        F.max(F.when(member, label)).alias("niveau_pack"), F.max(member).alias("_member")
+    )
+    return grouped.where(F.col("_member")).drop("_member")
 
 
 def package_tiers(labels: DataFrame) -> DataFrame:
