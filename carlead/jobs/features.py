@@ -253,13 +253,16 @@ FROM training WHERE vehicle_make IS NOT NULL GROUP BY vehicle_make"""
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unsmoothed target-mean encodings added to each training row."""
-    rows = with_text_features(training_table(spark, data_dir))
-    stats = ST.fit_target_encoding(rows)
+    features = with_text_features(training_table(spark, data_dir)).select(
+        *KEY, *ST.ENCODINGS.keys(), "nb_ic"
+    )
+    folder = run_folder(spark, "target_encode")
+    rows = write_parquet(features, f"{folder}/rows")
+    stats = write_parquet(ST.fit_target_encoding(rows), f"{folder}/target_means")
     encoded = ST.apply_target_encoding(rows, stats)
     return encoded.select(*KEY, *ST.ENCODINGS.values())
 
 
-
 FEATURE_COLUMNS = [
     "zip_prefix",
     "motor_type",
@@ -283,9 +286,10 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     The feature rows are written as Parquet (read back, cutting the lineage)
     and exported as a headed CSV folder for training tools outside Spark.
     """
-    rows, encoders = feature_table(training_table(spark, data_dir), Tables(spark, data_dir).vehicle_catalog)
     folder = run_folder(spark, "feature_table_build")
-    encoders.save(f"{folder}/encoders")
+    rows, _encoders = feature_table(
+        training_table(spark, data_dir), Tables(spark, data_dir).vehicle_catalog, staging=folder
+    )
     written = write_parquet(rows, f"{folder}/features")
     csv_sink(written, f"{folder}/features_csv")
     return written.select(*KEY, "vehicle_id", "nb_ic", *FEATURE_COLUMNS)

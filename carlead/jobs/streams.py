@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carlead.operators.listings import listing_cohort
 from carlead.session import run_folder
+from carlead.sources.catalog import write_parquet
 from carlead.sources.tables import Tables
 from carlead.streaming.contacts import contact_totals_stream, current_totals, run_contact_totals
 from carlead.streaming.counters import counter_stream, ingest_counters, read_counters
@@ -25,7 +26,9 @@ def counter_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_listing_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each new listing's 45-day contact total from the counter stream; returns the totals."""
     folder = run_folder(spark, "streaming_listing_contacts")
-    cohort = listing_cohort(Tables(spark, data_dir).listing_snapshots)
+    # The fixed side of the stream-static join is read by every micro-batch:
+    # write the cohort once instead of re-deriving it from the snapshots each time.
+    cohort = write_parquet(listing_cohort(Tables(spark, data_dir).listing_snapshots), f"{folder}/cohort")
     updates = contact_totals_stream(counter_stream(spark, data_dir, file_glob=COUNTER_FILES), cohort)
     run_contact_totals(updates, f"{folder}/totals", f"{folder}/checkpoint")
     return current_totals(spark, f"{folder}/totals")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carlead.functions import colors, dates, language, text
 from carlead.operators import statistics as ST
 from carlead.operators.vehicles import catalog_price_join
+from carlead.sources.catalog import write_parquet
 
 
 def with_text_features(rows: DataFrame) -> DataFrame:
@@ -82,8 +83,20 @@ def apply_encoders(priced: DataFrame, encoders: FittedEncoders) -> DataFrame:
     return ST.apply_target_encoding(indexed, encoders.target_means)
 
 
-def feature_table(training: DataFrame, catalog: DataFrame, target: str = "nb_ic") -> tuple[DataFrame, FittedEncoders]:
-    """Derive every feature of the training rows; returns the rows and the fitted encoders."""
+def feature_table(
+    training: DataFrame, catalog: DataFrame, target: str = "nb_ic", staging: str | None = None
+) -> tuple[DataFrame, FittedEncoders]:
+    """Derive every feature of the training rows; returns the rows and the fitted encoders.
+
+    The priced rows feed three fitted statistics and the final projection;
+    with ``staging`` they are written there once and read back, so the
+    training table and the text features are computed once.
+    """
     priced = priced_features(training, catalog)
+    if staging is not None:
+        priced = write_parquet(priced, f"{staging}/priced")
     encoders = fit_encoders(priced, target)
+    if staging is not None:
+        encoders.save(f"{staging}/encoders")
+        encoders = FittedEncoders.load(priced.sparkSession, f"{staging}/encoders")
     return apply_encoders(priced, encoders), encoders
