@@ -125,7 +125,7 @@ FROM d JOIN dc USING (partition_date) GROUP BY partition_date"""
 
 def snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the snapshots without exact duplicate rows, one row per listing and day."""
-    distinct = Q.dedup_rows(Tables(spark, data_dir).listing_snapshots)
+    distinct = Q.dedup_snapshots(Tables(spark, data_dir).listing_snapshots)
     return write_parquet(distinct, f"{run_folder(spark, 'snapshot_dedup')}/listing_snapshots")
 
 

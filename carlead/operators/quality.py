@@ -1,8 +1,10 @@
 """Data-quality operators: duplicate removal, counter quarantine, load-day reports, increments.
 
-Exact duplicates are counted with a grouped aggregate over whole rows, which
-combines map-side: a row copied millions of times is reduced to one row and
-a count in each task before any shuffle.
+Exact duplicates are counted with a grouped aggregate, which combines
+map-side: a row copied millions of times is reduced to one row and a count in
+each task before any shuffle. Counter rows are grouped on all their columns;
+snapshot rows on (reference, date_snapshot), since rows sharing that key are
+copies.
 """
 
 from __future__ import annotations
@@ -37,11 +39,6 @@ def repeat_rows(counted: DataFrame, copies: F.Column, chunk: int = COPIES_PER_CH
     return repeated.drop("_n", "_chunk", "_copy", "_copies")
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """The distinct rows of ``df``."""
-    return df.distinct()
-
-
 def counter_quarantine(counters: DataFrame, listing_refs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split counter rows into (valid, quarantined with ``reason``).
 
@@ -66,23 +63,36 @@ def counter_quarantine(counters: DataFrame, listing_refs: DataFrame) -> tuple[Da
     return valid, quarantined
 
 
-def snapshot_quality_report(snapshots: DataFrame) -> DataFrame:
-    """Per load day: rows, duplicate rows, late rows, missing prices, offline rows, unpadded partitions."""
-    counted = counted_rows(snapshots)
-    weight = F.col("_copies")
+def snapshot_quality_report(snapshots: DataFrame, row_key: tuple[str, ...] = ("reference", "date_snapshot")) -> DataFrame:
+    """Per load day: rows, duplicate rows, late rows, missing prices, offline rows, unpadded partitions.
+
+    Snapshot rows equal on ``row_key`` are copies of each other, so distinct
+    rows are counted on that key: the first aggregate groups by (load day,
+    key) and carries only the per-row flags, and the load-day totals are
+    summed from it. No whole row is shuffled.
+    """
     day = partition_date()
+    flags = {
+        "late": F.col("date_snapshot") != day,
+        "null_price": F.col("price").isNull(),
+        "offline": ~F.col("f_status_online"),
+        "unpadded": (F.length("month") != 2) | (F.length("day") != 2),
+    }
+    per_key = snapshots.groupBy(day.alias("partition_date"), *row_key).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        *[F.max(F.when(flag, F.lit(1)).otherwise(F.lit(0))).alias(f"_{name}") for name, flag in flags.items()],
+    )
+    copies = F.col("_copies")
+    return per_key.groupBy("partition_date").agg(
+        F.sum(copies).cast("bigint").alias("row_count"),
+        (F.sum(copies) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+        *[F.sum(copies * F.col(f"_{name}")).cast("bigint").alias(f"{name}_rows") for name in flags],
+    )
 
-    def weighted(flag):
-        return F.sum(F.when(flag, weight).otherwise(F.lit(0))).cast("bigint")
 
-    return counted.groupBy(day.alias("partition_date")).agg(
-        F.sum(weight).cast("bigint").alias("row_count"),
-        (F.sum(weight) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
-        weighted(F.col("date_snapshot") != day).alias("late_rows"),
-        weighted(F.col("price").isNull()).alias("null_price_rows"),
-        weighted(~F.col("f_status_online")).alias("offline_rows"),
-        weighted((F.length("month") != 2) | (F.length("day") != 2)).alias("unpadded_rows"),
-    )
+def dedup_snapshots(snapshots: DataFrame, row_key: tuple[str, ...] = ("reference", "date_snapshot")) -> DataFrame:
+    """One row per ``row_key``; rows sharing it are copies, so this removes exact duplicates."""
+    return snapshots.dropDuplicates(list(row_key))
 
 
 SERIES_KEY = ["classified_ref", "event_type", "event_page", "event_source"]
