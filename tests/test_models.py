@@ -22,7 +22,7 @@ def _rows(spark, n, seed):
         price = rng.uniform(1000, 40000)
         photos = rng.randint(0, 30)
         energy = rng.choice(["diesel", "essence", None])
-        contacts = int(photos > 15 and price < 20000) * rng.randint(1, 6)
+        contacts = int(photos > 15 and price < 20000) * (1 + photos // 6)
         if rng.random() < 0.05:
             contacts = rng.randint(0, 3)
         rows.append((f"R{seed}-{i}", price, photos, energy, contacts))
