@@ -15,7 +15,7 @@ from carlead.jobs.sqlparts import (
     latest_day_total_cte,
 )
 from carlead.plans import tables as T
-from carlead.session import run_folder, work_dir
+from carlead.session import work_dir
 from carlead.sources.catalog import replace_table
 from carlead.sources.tables import Tables
 
@@ -47,17 +47,24 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.inference_table(Tables(spark, data_dir))
 
 
+def _write_built(plan_of, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    kept: list[DataFrame] = []
+    try:
+        return replace_table(plan_of(Tables(spark, data_dir), kept=kept), name, f"{work_dir(spark)}/tables/{name}")
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def training_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the 66-column training table, replacing the previous one."""
-    plan = T.training_table(Tables(spark, data_dir), staging=run_folder(spark, "training_table_build"))
-    written = replace_table(plan, "training_table", f"{work_dir(spark)}/tables/training_table")
+    written = _write_built(T.training_table, spark, data_dir, "training_table")
     return written.select(*TRAINING_SHOWN)
 
 
 def inference_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the 63-column inference table, separate from the training table."""
-    plan = T.inference_table(Tables(spark, data_dir), staging=run_folder(spark, "inference_table_build"))
-    written = replace_table(plan, "inference_table", f"{work_dir(spark)}/tables/inference_table")
+    written = _write_built(T.inference_table, spark, data_dir, "inference_table")
     return written.select(*INFERENCE_SHOWN)
 
 

@@ -94,6 +94,22 @@ def package_tiers(labels: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def tiers_of_days(active_days: DataFrame, families: Sequence[str] = config.PACK_FAMILIES) -> DataFrame:
+    """``package_tiers(package_label(...))`` in one aggregate.
+
+    The label is a function of the label step's own grouping keys, so its
+    ``max`` is the label itself and both steps reduce to one distinct over
+    (seller, day, goods type, tier) of the lines in ``families``.
+    """
+    label = F.when(F.col("ccl_type_de_bien") == config.MOTO_GOODS_TYPE, F.lit(config.MOTO_PACKAGE_LABEL)).otherwise(
+        F.coalesce(F.col("produit_type_vitrine"), F.col("produit_nom"))
+    )
+    members = active_days.where(F.col("product_famille_de_produit").isin(*families))
+    return members.select(
+        "ccl_numero", "date_snapshot", "ccl_type_de_bien", package_tier(label).alias("niveau_pack")
+    ).distinct()
+
+
 def seller_package(tiers: DataFrame) -> DataFrame:
     """Tiers each seller held on its first active day; several rows when several tiers."""
     return earliest_rows(tiers, keys=["ccl_numero"], day="date_snapshot")

@@ -4,9 +4,9 @@ seller spend and, for training, their 45-day outcomes.
 Plan shape, chosen for large inputs:
 
 * each source is scanned once for the range: the three outcomes come from a
-  single counter scan tagged by kind; when a staging folder is given, the
-  cohort (used by the outcomes and the enrichment) and the calendar (used by
-  both seller branches) are written once and read back;
+  single counter scan tagged by kind; when the caller keeps reused inputs,
+  the cohort (used by the outcomes and the enrichment) and the calendar (used
+  by both seller branches) are persisted and computed once;
 * the outcomes are aggregated per listing right after the band join and reuse
   its partitioning on ``reference``;
 * package and spend are merged into one seller table first, so the cohort is
@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,6 @@ from carlead.operators import sellers as S
 from carlead.operators.temporal import horizon_join, latest_day_totals
 from carlead.operators.vehicles import vehicle_options
 from carlead.schemas import INFERENCE_COLUMNS, TRAINING_COLUMNS
-from carlead.sources.catalog import write_parquet
 from carlead.sources.tables import Tables
 
 
@@ -57,58 +57,63 @@ def listing_outcomes(cohort: DataFrame, cleaned_counters: DataFrame, horizon_day
     )
 
 
+def _reused(df: DataFrame, kept: list[DataFrame] | None) -> DataFrame:
+    """Persist ``df`` when the caller keeps a list of reused inputs (and unpersists them after)."""
+    if kept is None:
+        return df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.append(df)
+    return df
+
+
 def seller_tables(
-    tables: Tables, params: BuildParameters, staging: str | None = None
+    tables: Tables, params: BuildParameters, kept: list[DataFrame] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(first-day package tiers, first-day spend) of every seller, from one calendar.
 
-    With ``staging``, the calendar (one row per day) is written there first and
-    both branches read it, so the snapshots are scanned once for it.
+    With ``kept``, the calendar (one row per day) is persisted, so both
+    branches share one scan of the snapshots for it.
     """
-    calendar = L.snapshot_calendar(tables.listing_snapshots, params.start, params.end)
-    if staging is not None:
-        calendar = write_parquet(calendar, f"{staging}/calendar")
+    calendar = _reused(L.snapshot_calendar(tables.listing_snapshots, params.start, params.end), kept)
     lines = S.product_lookup(tables.subscriptions, tables.products)
     all_lines = S.valid_subscriptions(lines, params.site, config.ALL_FAMILIES)
     all_days = S.subscription_active_days(all_lines, calendar)
-    packages = S.seller_package(S.package_tiers(S.package_label(all_days, config.PACK_FAMILIES)))
+    packages = S.seller_package(S.tiers_of_days(all_days, config.PACK_FAMILIES))
     spend = S.seller_spend(S.daily_spend(all_days))
     return packages, spend
 
 
-def _enrich(cohort: DataFrame, tables: Tables, params: BuildParameters, staging: str | None) -> DataFrame:
+def _enrich(cohort: DataFrame, tables: Tables, params: BuildParameters, kept: list[DataFrame] | None) -> DataFrame:
     options = vehicle_options(tables.vehicles)
-    packages, spend = seller_tables(tables, params, staging)
+    packages, spend = seller_tables(tables, params, kept)
     profile = S.seller_profile(packages, spend)
     with_options = cohort.join(options, "vehicle_id", "left")
     return with_options.join(profile, S.seller_match_key() == profile["ccl_numero"], "left").drop("ccl_numero")
 
 
-def _cohort(tables: Tables, params: BuildParameters, staging: str | None) -> DataFrame:
-    cohort = L.listing_cohort(tables.listing_snapshots, params.start, params.end)
-    if staging is None:
-        return cohort
-    return write_parquet(cohort, f"{staging}/cohort")
-
-
-def training_table(tables: Tables, params: BuildParameters = BuildParameters(), staging: str | None = None) -> DataFrame:
+def training_table(
+    tables: Tables, params: BuildParameters = BuildParameters(), kept: list[DataFrame] | None = None
+) -> DataFrame:
     """The 66-column training table: 54 cohort columns plus options, package, spend and outcomes.
 
-    With ``staging``, the new-listing cohort (a small slice of the snapshots,
-    used twice) is first written there, so the snapshot table is read once
-    for it instead of once per use.
+    With ``kept`` (a list the caller unpersists once the table is written),
+    the new-listing cohort, a small slice of the snapshots used by both the
+    outcomes and the enrichment, and the calendar are persisted, so the
+    snapshot table is scanned once for each instead of once per use.
     """
-    cohort = _cohort(tables, params, staging)
+    cohort = _reused(L.listing_cohort(tables.listing_snapshots, params.start, params.end), kept)
     cleaned = L.clean_counters(tables.event_counters, params.start, params.end)
     outcomes = listing_outcomes(cohort, cleaned, params.horizon_days)
-    enriched = _enrich(cohort, tables, params, staging).join(outcomes, "reference", "left")
+    enriched = _enrich(cohort, tables, params, kept).join(outcomes, "reference", "left")
     return enriched.select(*TRAINING_COLUMNS)
 
 
-def inference_table(tables: Tables, params: BuildParameters = BuildParameters(), staging: str | None = None) -> DataFrame:
+def inference_table(
+    tables: Tables, params: BuildParameters = BuildParameters(), kept: list[DataFrame] | None = None
+) -> DataFrame:
     """The 63-column scoring table: the training table without outcomes; reads no counters."""
-    cohort = _cohort(tables, params, staging)
-    return _enrich(cohort, tables, params, staging).select(*INFERENCE_COLUMNS)
+    cohort = L.listing_cohort(tables.listing_snapshots, params.start, params.end)
+    return _enrich(cohort, tables, params, kept).select(*INFERENCE_COLUMNS)
 
 
 def one_row_per_listing(training: DataFrame) -> DataFrame:

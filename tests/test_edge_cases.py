@@ -238,3 +238,13 @@ def test_quarantine_reasons(spark):
     valid, quarantined = Q.counter_quarantine(rows, refs)
     assert sorted(r.reason for r in quarantined.collect()) == ["duplicate", "duplicate", "incomplete", "late", "orphan"]
     assert valid.count() == 1
+
+
+def test_tiers_of_days_equal_label_then_tiers(spark, sf001):
+    from carlead.config import ALL_FAMILIES, PACK_FAMILIES
+    from carlead.jobs.sellers import _active_days
+
+    days = _active_days(spark, sf001, ALL_FAMILIES)
+    two_steps = S.package_tiers(S.package_label(days, PACK_FAMILIES))
+    one_step = S.tiers_of_days(days, PACK_FAMILIES)
+    assert two_steps.exceptAll(one_step).count() == 0 and one_step.exceptAll(two_steps).count() == 0
