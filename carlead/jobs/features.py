@@ -22,9 +22,9 @@ KEY = ["reference", "date_snapshot"]
 
 
 def distinct_cohort(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """One cohort row per (reference, date_snapshot); rows sharing that key are copies."""
+    """One cohort row per (reference, date_snapshot): rows sharing that key are copies, so ``distinct`` suffices."""
     columns = COHORT_COLUMNS + (extra or [])
-    return L.listing_cohort(Tables(spark, data_dir).listing_snapshots, columns=columns).dropDuplicates(KEY)
+    return L.listing_cohort(Tables(spark, data_dir).listing_snapshots, columns=columns).distinct()
 
 
 DISTINCT_COHORT_CTE = f"{COHORT_CTE}, listings AS (SELECT DISTINCT * FROM cohort)"

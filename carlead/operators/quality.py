@@ -90,9 +90,14 @@ def snapshot_quality_report(snapshots: DataFrame, row_key: tuple[str, ...] = ("r
     )
 
 
-def dedup_snapshots(snapshots: DataFrame, row_key: tuple[str, ...] = ("reference", "date_snapshot")) -> DataFrame:
-    """One row per ``row_key``; rows sharing it are copies, so this removes exact duplicates."""
-    return snapshots.dropDuplicates(list(row_key))
+def dedup_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The distinct snapshot rows: one per (reference, date_snapshot), since rows sharing it are copies.
+
+    ``distinct`` groups on the row itself with no aggregate buffers, so it runs
+    as a hash aggregate; keeping the first row per key would need a buffer per
+    column and fall back to a sort-based aggregate.
+    """
+    return snapshots.distinct()
 
 
 SERIES_KEY = ["classified_ref", "event_type", "event_page", "event_source"]

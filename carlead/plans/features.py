@@ -69,7 +69,10 @@ def priced_features(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def fit_encoders(priced: DataFrame, target: str = "nb_ic") -> FittedEncoders:
     """Fit the trim index on distinct listing snapshots and the target means on all training rows."""
-    listings = priced.dropDuplicates(["reference", "date_snapshot"])
+    listings = priced.select(
+        "reference", "date_snapshot", "vehicle_make", "vehicle_model", "vehicle_commercial_name",
+        "vehicle_trim_level", "v_specs_price",
+    ).distinct()
     return FittedEncoders(
         trim_prices=ST.trim_median_price(listings),
         model_prices=ST.model_mean_price(listings),

@@ -25,8 +25,12 @@ def load_snapshot_days(snapshots: DataFrame, location: str, start: dt.date, end:
     Days already in the table outside the written days are left as they are.
     """
     rows = date_partition_scan(snapshots, start, end).withColumn(LOAD_DAY, partition_date())
+    # Rebalance by load day: adaptive execution merges small days and splits
+    # large ones into right-sized tasks, so each day is written as a few files
+    # of the advisory size rather than one small file per task and day.
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", LOAD_DAY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOAD_DAY)
         .parquet(location)
