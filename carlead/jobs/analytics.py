@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carlead import config
 from carlead.jobs.builds import TRAINING_CTE, training_table
-from carlead.jobs.sqlparts import CLEAN_COUNTERS_CTE, PARTITION_DATE, RANGE, SNAPSHOT_COLUMNS_SQL
+from carlead.jobs.sqlparts import CLEAN_COUNTERS_CTE, COHORT_CTE, PARTITION_DATE, RANGE, SNAPSHOT_COLUMNS_SQL
 from carlead.operators import analytics as A
 from carlead.operators import listings as L
 from carlead.operators import quality as Q
@@ -185,3 +185,33 @@ def segment_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_SPLIT_SQL = f"""WITH {TRAINING_CTE}
 SELECT reference, date_snapshot, nb_ic, CASE WHEN coalesce(nb_ic, 0) <> 0 THEN 1 ELSE 0 END AS segment FROM training"""
+
+
+def time_to_first_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each new listing's snapshot to its first buyer contact within 45 days."""
+    tables = Tables(spark, data_dir)
+    return A.time_to_first_contact(L.listing_cohort(tables.listing_snapshots), L.clean_counters(tables.event_counters))
+
+
+TIME_TO_FIRST_CONTACT_SQL = f"""WITH {COHORT_CTE}, {CLEAN_COUNTERS_CTE},
+contacts AS (SELECT * FROM clean WHERE event_type IN ('PHONE_CLICKED', 'EDIT_MAIL_CLICKED')),
+{_INCREMENTS.format(source='contacts')},
+listings AS (SELECT DISTINCT reference, date_snapshot FROM cohort)
+SELECT l.reference, l.date_snapshot, min(i.event_date) AS first_contact_date,
+       CAST(min(i.event_date) - l.date_snapshot AS INTEGER) AS days_to_first_contact
+FROM listings l JOIN increments i
+  ON i.classified_ref = l.reference AND i.daily_count > 0
+ AND i.event_date BETWEEN l.date_snapshot AND l.date_snapshot + 45
+GROUP BY l.reference, l.date_snapshot"""
+
+
+def seller_tier_lead_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of new listings with a buyer contact, per seller package tier on the seller's first day."""
+    return A.tier_lead_rate(training_table(spark, data_dir))
+
+
+SELLER_TIER_LEAD_RATE_SQL = f"""WITH {TRAINING_CTE},
+l AS (SELECT niveau_pack, reference, date_snapshot, max(CASE WHEN coalesce(nb_ic, 0) > 0 THEN 1 ELSE 0 END) AS hit
+      FROM training GROUP BY niveau_pack, reference, date_snapshot)
+SELECT niveau_pack, count(*) AS listings, CAST(sum(hit) AS BIGINT) AS with_contact, sum(hit) / count(*) AS contact_rate
+FROM l GROUP BY niveau_pack"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carlead.operators.listings import CONTACT, DETAIL_VIEW, IMPRESSION, event_kind
 from carlead.operators.quality import counter_daily_increments
+from carlead.operators.temporal import horizon_join
 from carlead.operators.sellers import seller_match_key
 
 
@@ -124,3 +125,31 @@ def segment_split(training: DataFrame, target: str = "nb_ic") -> DataFrame:
     lead = F.coalesce(F.col(target), F.lit(0)) != 0
     return training.withColumn("segment", F.when(lead, F.lit(1)).otherwise(F.lit(0)))
 
+
+
+def time_to_first_contact(cohort: DataFrame, cleaned: DataFrame, days: int = 45) -> DataFrame:
+    """Per new listing snapshot: the first day within the horizon on which its contacts rose.
+
+    Daily contact increments come from the running totals of each series
+    (listing, kind, page, source); the first event day with a positive
+    increment inside ``[date_snapshot, date_snapshot + days]`` is the first
+    contact. Listings without one are absent.
+    """
+    contacts = cleaned.where(event_kind() == CONTACT)
+    rises = counter_daily_increments(contacts).where(F.col("daily_count") > 0)
+    events = rises.select("classified_ref", "event_date", F.col("daily_count").alias("toto"))
+    pairs = horizon_join(cohort.select("reference", "date_snapshot").distinct(), events, days=days)
+    first = pairs.groupBy("reference", "date_snapshot").agg(F.min("event_date").alias("first_contact_date"))
+    return first.withColumn("days_to_first_contact", F.datediff("first_contact_date", "date_snapshot"))
+
+
+def tier_lead_rate(training: DataFrame) -> DataFrame:
+    """Per seller package tier (NULL for sellers without one): listings, listings with a contact, share."""
+    listings = training.select(
+        "niveau_pack", "reference", "date_snapshot", (F.coalesce(F.col("nb_ic"), F.lit(0)) > 0).cast("int").alias("_hit")
+    ).distinct()
+    per_listing = listings.groupBy("niveau_pack", "reference", "date_snapshot").agg(F.max("_hit").alias("_hit"))
+    grouped = per_listing.groupBy("niveau_pack").agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("_hit").cast("bigint").alias("with_contact")
+    )
+    return grouped.withColumn("contact_rate", F.col("with_contact") / F.col("listings"))

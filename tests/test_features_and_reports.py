@@ -34,6 +34,8 @@ CASES = [
     (AJ.seller_daily_stock, AJ.SELLER_DAILY_STOCK_SQL),
     (AJ.vehicle_relist_groups, AJ.VEHICLE_RELIST_GROUPS_SQL),
     (AJ.segment_split, AJ.SEGMENT_SPLIT_SQL),
+    (AJ.time_to_first_contact, AJ.TIME_TO_FIRST_CONTACT_SQL),
+    (AJ.seller_tier_lead_rate, AJ.SELLER_TIER_LEAD_RATE_SQL),
 ]
 
 
