@@ -40,8 +40,12 @@ def trim_median_price(priced: DataFrame, price: str = "v_specs_price") -> DataFr
     return stats.withColumnRenamed("_trim", "vehicle_trim_level")
 
 
-def approx_trim_median_price(priced: DataFrame, price: str = "v_specs_price", accuracy: int = 10000) -> DataFrame:
-    """Approximate median per trim group: an actual price within ``1/accuracy`` of the middle rank."""
+def approx_trim_median_price(priced: DataFrame, price: str = "v_specs_price", accuracy: int = 1000) -> DataFrame:
+    """Approximate median per trim group: an actual price within ``1/accuracy`` of the middle rank.
+
+    Each group keeps a quantile sketch whose size grows with ``accuracy``, not
+    with its row count; 1000 bounds the rank error at 0.1% of the group.
+    """
     rows = _with_trim_key(_complete_model_key(priced))
     stats = rows.groupBy(*MODEL_KEY, "_trim").agg(F.percentile_approx(price, 0.5, accuracy).alias("trim_price"))
     return stats.withColumnRenamed("_trim", "vehicle_trim_level")
