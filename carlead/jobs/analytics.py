@@ -48,10 +48,15 @@ def approx_distinct_listings_per_seller(spark: SparkSession, data_dir: str) -> D
 def counter_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine duplicate, late, orphan and incomplete counter rows, writing valid and quarantined tables."""
     tables = Tables(spark, data_dir)
-    valid, quarantined = Q.counter_quarantine(tables.event_counters, tables.listing_snapshots)
+    kept: list[DataFrame] = []
+    valid, quarantined = Q.counter_quarantine(tables.event_counters, tables.listing_snapshots, kept)
     folder = run_folder(spark, "counter_validation")
-    write_parquet(valid, f"{folder}/valid")
-    return write_parquet(quarantined, f"{folder}/quarantined")
+    try:
+        write_parquet(valid, f"{folder}/valid")
+        return write_parquet(quarantined, f"{folder}/quarantined")
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 COUNTER_VALIDATION_SQL = f"""WITH numbered AS (

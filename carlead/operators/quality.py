@@ -9,6 +9,7 @@ copies.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +40,19 @@ def repeat_rows(counted: DataFrame, copies: F.Column, chunk: int = COPIES_PER_CH
     return repeated.drop("_n", "_chunk", "_copy", "_copies")
 
 
-def counter_quarantine(counters: DataFrame, listing_refs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def counter_quarantine(
+    counters: DataFrame, listing_refs: DataFrame, kept: list[DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split counter rows into (valid, quarantined with ``reason``).
 
     The first reason that applies wins: ``duplicate`` for each extra copy of
     an exact duplicate (one copy stays to be judged), ``late`` when the load
     day differs from ``date_snapshot``, ``orphan`` when no listing has that
     reference, ``incomplete`` when page or source is NULL.
+
+    With ``kept`` (a list the caller unpersists after writing both outputs),
+    the judged distinct rows are persisted, so writing the valid and the
+    quarantined rows groups and joins the counters once.
     """
     counted = counted_rows(counters.select(*COUNTER_COLUMNS))
     known = listing_refs.select(F.col("reference").alias("_ref")).distinct()
@@ -56,6 +63,9 @@ def counter_quarantine(counters: DataFrame, listing_refs: DataFrame) -> tuple[Da
         .when(F.col("event_page").isNull() | F.col("event_source").isNull(), F.lit("incomplete"))
     )
     judged = judged.withColumn("reason", reason).drop("_ref")
+    if kept is not None:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(judged)
     first_copies = judged.where(F.col("reason").isNotNull()).drop("_copies")
     extra_copies = repeat_rows(judged.drop("reason"), F.col("_copies") - 1).withColumn("reason", F.lit("duplicate"))
     quarantined = first_copies.unionByName(extra_copies)
