@@ -129,3 +129,41 @@ def test_declared_counter_schema_is_used(spark, sf0001):
     stream = counter_stream(spark, sf0001, file_glob="event_counters.parquet")
     assert stream.isStreaming
     assert [f.name for f in stream.schema.fields] == [n for n, _ in COUNTER_FIELDS]
+
+
+def _store_rows(spark, rows):
+    from carlead.schemas import PREDICTION_FIELDS
+
+    return spark.createDataFrame(rows, ddl(PREDICTION_FIELDS))
+
+
+def test_upsert_replaces_keys_and_reports_failures(spark):
+    # Made-up predictions for the test.
+    t0, t1, t2 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
+    store = _store_rows(spark, [("A", "1", "m1", t0), ("B", "2", "m1", t0), ("C", None, "m1", t0)])
+    batch = _store_rows(spark, [
+        ("B", "5", "m2", t1), ("B", "6", "m2", t2), ("D", "7", "m2", t1), (None, "8", "m2", t1), ("E", "9", None, t1),
+    ])
+    from carlead.sources.prediction_store import upsert_predictions
+
+    location = os.path.join(tempfile.mkdtemp(prefix="store-"), "store")
+    merged, failed = upsert_predictions(store, batch, location)
+    got = sorted((r.reference, r.final_prediction, r.model_version) for r in merged.collect())
+    assert got == [("A", "1", "m1"), ("B", "6", "m2"), ("C", None, "m1"), ("D", "7", "m2")]
+    reasons = sorted((r.reference or "", r.reason) for r in failed.collect())
+    assert reasons == [("", "missing reference"), ("B", "superseded in batch"), ("E", "missing model version")]
+
+
+def test_publish_reports_a_status_per_key(spark):
+    # Made-up predictions and a writer that refuses one key, for the test.
+    t0 = dt.datetime(2024, 1, 1)
+    batch = _store_rows(spark, [(f"R{i}", str(i), "m1", t0) for i in range(20)]).repartition(3)
+    from carlead.sources.prediction_store import publish_predictions
+
+    def writer(record_batch):
+        return ["refused" if ref == "R7" else None for ref in record_batch.column("reference").to_pylist()]
+
+    status = {r.reference: (r.ok, r.error) for r in publish_predictions(batch, writer).collect()}
+    assert len(status) == 20
+    assert status["R7"] == (False, "refused")
+    assert all(ok for ref, (ok, _) in status.items() if ref != "R7")
