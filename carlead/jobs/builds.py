@@ -15,7 +15,7 @@ from carlead.jobs.sqlparts import (
     latest_day_total_cte,
 )
 from carlead.plans import tables as T
-from carlead.session import work_dir
+from carlead.session import run_folder
 from carlead.sources.catalog import replace_table
 from carlead.sources.tables import Tables
 
@@ -50,7 +50,7 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_built(plan_of, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     kept: list[DataFrame] = []
     try:
-        return replace_table(plan_of(Tables(spark, data_dir), kept=kept), name, f"{work_dir(spark)}/tables/{name}")
+        return replace_table(plan_of(Tables(spark, data_dir), kept=kept), name, run_folder(spark, f"tables/{name}"))
     finally:
         for df in kept:
             df.unpersist()
@@ -71,7 +71,7 @@ def inference_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table_one_row_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table reduced to one deterministic row per listing snapshot."""
     reduced = T.one_row_per_listing(training_table(spark, data_dir))
-    written = replace_table(reduced, "training_table_by_listing", f"{work_dir(spark)}/tables/training_table_by_listing")
+    written = replace_table(reduced, "training_table_by_listing", run_folder(spark, "tables/training_table_by_listing"))
     return written.select(*TRAINING_SHOWN)
 
 

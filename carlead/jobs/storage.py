@@ -56,10 +56,9 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialise the cohort as a named table twice in a row; the table holds one copy."""
     name = table_name("cohort")
-    location = f"{run_folder(spark, 'table_replace')}/{name}"
     cohort = L.listing_cohort(Tables(spark, data_dir).listing_snapshots)
-    replace_table(cohort, name, location)
-    return replace_table(cohort, name, location)
+    replace_table(cohort, name, run_folder(spark, f"table_replace/{name}"))
+    return replace_table(cohort, name, run_folder(spark, f"table_replace/{name}"))
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Named tables in the session catalogue: replace, create-and-append, delete by predicate.
 
 Tables are external Parquet tables whose files live at a caller-given
-location, normally under the cluster's shared working folder.
+location, normally a fresh folder under the cluster's shared working folder.
+Nothing here deletes data: writes refuse an existing location, and replacing
+a table re-points its name at a new location, leaving the old files to the
+data's retention rules.
 """
 
 from __future__ import annotations
@@ -11,10 +14,13 @@ from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Drop ``name`` if it exists, then create it from ``df`` at ``location``; returns the table."""
+    """Drop ``name`` if it exists, then create it from ``df`` at the new ``location``; returns the table.
+
+    The table is external, so dropping it removes only the catalogue entry.
+    """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    writer = df.write.mode("errorifexists").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -34,16 +40,16 @@ def delete_where(df: DataFrame, predicate: Column, location: str) -> DataFrame:
     """Write the rows where ``predicate`` is not true to a new ``location``; returns them.
 
     Rows where the predicate is NULL are kept. Parquet files cannot be
-    rewritten in place, so the result goes to a location other than the input.
+    rewritten in place, so the result goes to a new location, never the input's.
     """
     kept = df.where(~F.coalesce(predicate, F.lit(False)))
-    kept.write.mode("overwrite").parquet(location)
+    kept.write.mode("errorifexists").parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def write_parquet(df: DataFrame, location: str) -> DataFrame:
-    """Write ``df`` to ``location`` (replacing it) and read it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(location)
+    """Write ``df`` to the new ``location`` and read it back, cutting the lineage."""
+    df.write.mode("errorifexists").parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
