@@ -1,4 +1,4 @@
-"""Feature columns, fitted statistics and reports against their reference SQL."""
+"""Feature columns, fitted statistics and reports against SQL statements of their results."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from carlead.jobs import analytics as AJ
 from carlead.jobs import features as FJ
-from tests.oracle import assert_same_bag
+from tests.sql_check import assert_same_bag
 
 CASES = [
     (FJ.lowercase_text, FJ.LOWERCASE_TEXT_SQL),

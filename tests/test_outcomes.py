@@ -1,4 +1,4 @@
-"""Cohort, counter cleaning and 45-day outcomes against their reference SQL."""
+"""Cohort, counter cleaning and 45-day outcomes against SQL statements of their results."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from carlead.jobs import listings as LJ
 from carlead.jobs import outcomes as OJ
-from tests.oracle import assert_same_bag
+from tests.sql_check import assert_same_bag
 
 CASES = [
     (LJ.snapshot_range_scan, LJ.SNAPSHOT_RANGE_SCAN_SQL),

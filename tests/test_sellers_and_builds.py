@@ -1,4 +1,4 @@
-"""Seller packages, spend and the built tables against their reference SQL."""
+"""Seller packages, spend and the built tables against SQL statements of their results."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carlead.jobs import builds as BJ
 from carlead.jobs import sellers as SJ
 from carlead.schemas import INFERENCE_COLUMNS, TRAINING_COLUMNS
-from tests.oracle import assert_same_bag
+from tests.sql_check import assert_same_bag
 
 CASES = [
     (SJ.product_lookup, SJ.PRODUCT_LOOKUP_SQL),

@@ -21,7 +21,7 @@ from carlead.sources.partitioned import load_snapshot_day, read_loaded_snapshots
 from carlead.sources.tables import Tables
 from carlead.streaming.contacts import contact_totals_stream, current_totals, run_contact_totals
 from carlead.streaming.counters import counter_stream, ingest_counters, read_counters
-from tests.oracle import assert_same_bag, bag
+from tests.sql_check import assert_same_bag, bag
 
 
 def _same(a, b):
