@@ -26,11 +26,11 @@ def listing_lifetime(snapshots: DataFrame) -> DataFrame:
 def price_drop_events(snapshots: DataFrame) -> DataFrame:
     """Each snapshot where a listing's price fell below its previous snapshot's price.
 
-    Copies of a (listing, day) row are identical, so a copy's previous row is
-    its twin at the same price and never counts as a drop; no separate
-    de-duplication shuffle is needed before the window.
+    Copies of a (listing, day) row are collapsed first by a distinct that
+    combines map-side, so however many copies a row has, the window sees at
+    most one row per listing and day.
     """
-    priced = snapshots.where(F.col("price").isNotNull()).select("reference", "date_snapshot", "price")
+    priced = snapshots.where(F.col("price").isNotNull()).select("reference", "date_snapshot", "price").distinct()
     order = Window.partitionBy("reference").orderBy("date_snapshot")
     with_previous = priced.withColumns(
         {"previous_price": F.lag("price").over(order), "_previous_day": F.lag("date_snapshot").over(order)}
