@@ -9,6 +9,7 @@ from carlead.functions import colors, dates, language, text
 from carlead.jobs.builds import TRAINING_CTE, training_table
 from carlead.jobs.sqlparts import COHORT_CTE, PARTITION_DATE
 from carlead.operators import listings as L
+from carlead.operators.analytics import price_position
 from carlead.operators import statistics as ST
 from carlead.operators.vehicles import catalog_price_join as join_catalog_price
 from carlead.plans.features import feature_table, with_text_features
@@ -293,3 +294,8 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_parquet(rows, f"{folder}/features")
     csv_sink(written, f"{folder}/features_csv")
     return written.select(*KEY, "vehicle_id", "nb_ic", *FEATURE_COLUMNS)
+
+
+def price_position_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new listing's asking price relative to the median asking price of its make, model and year."""
+    return price_position(distinct_cohort(spark, data_dir))

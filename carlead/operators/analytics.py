@@ -153,3 +153,32 @@ def tier_lead_rate(training: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"), F.sum("_hit").cast("bigint").alias("with_contact")
     )
     return grouped.withColumn("contact_rate", F.col("with_contact") / F.col("listings"))
+
+
+PRICE_GROUP = ["vehicle_make", "vehicle_model", "vehicle_year"]
+
+
+def price_position(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Each listing's asking price relative to the median asking price of its make, model and year.
+
+    The median is approximate (rank error at most ``1/accuracy`` of the
+    group): each group keeps a fixed-size quantile sketch, combined map-side,
+    so a popular model never gathers its prices in one task. Listings with a
+    NULL price or group part are left out.
+    """
+    priced = listings.where(
+        F.col("price").isNotNull() & F.col("vehicle_make").isNotNull() & F.col("vehicle_model").isNotNull()
+        & F.col("vehicle_year").isNotNull()
+    ).select("reference", "date_snapshot", *PRICE_GROUP, "price")
+    medians = priced.groupBy(*PRICE_GROUP).agg(
+        F.percentile_approx(F.col("price").cast("double"), 0.5, accuracy).alias("median_price")
+    )
+    joined = priced.join(medians, PRICE_GROUP, "inner")
+    return joined.select(
+        "reference",
+        "date_snapshot",
+        *PRICE_GROUP,
+        "price",
+        "median_price",
+        F.try_divide(F.col("price").cast("double"), F.col("median_price")).alias("price_position"),
+    )

@@ -87,3 +87,19 @@ def test_feature_table_has_every_training_row(spark, sf001):
     assert set(FJ.FEATURE_COLUMNS) <= set(features.columns)
     trims = features.select(F.min("trim_level_normalized"), F.max("trim_level_normalized")).first()
     assert trims[0] > 0
+
+
+def test_price_position_uses_a_group_median(spark, sf001):
+    got = FJ.price_position_by_model(spark, sf001).toPandas()
+    listings = FJ.distinct_cohort(spark, sf001).toPandas()
+    listings = listings.dropna(subset=["price", "vehicle_make", "vehicle_model", "vehicle_year"])
+    assert len(got) == len(listings)
+    for key, group in listings.groupby(["vehicle_make", "vehicle_model", "vehicle_year"]):
+        prices = sorted(float(p) for p in group["price"])
+        n = len(prices)
+        rows = got[(got.vehicle_make == key[0]) & (got.vehicle_model == key[1]) & (got.vehicle_year == key[2])]
+        median = rows["median_price"].iloc[0]
+        rank = prices.index(median) + 1
+        assert math.ceil(0.499 * n) - 1 <= rank <= math.ceil(0.501 * n) + 1
+        for _, r in rows.iterrows():
+            assert abs(r.price_position - float(r.price) / median) < 1e-9
