@@ -1,13 +1,21 @@
 """Streaming ingestion of engagement counters into a cleaned, duplicate-free table.
 
 Counters arrive as files. Each micro-batch is cleaned with the batch rules
-(load day in range, quality, source), then exact duplicates are dropped
-against every row seen so far. The de-duplication state is keyed by the
-whole row and kept in the RocksDB state store, on local disk with
-checkpointed changes, so it can outgrow executor memory. There is no
-watermark: a row that arrives days after its event day is still accepted.
-The file sink and the checkpoint make the output exactly-once across
-restarts.
+(load day in range, quality, source) and its copies collapsed by a distinct
+that combines map-side, so a row copied many times costs one row after the
+first task. Rows already stored are then removed by an anti join against the
+stored rows of the same load days only: the table is partitioned by load day,
+and a semi join with the batch's list of days (a few rows, broadcast) lets
+Spark prune every other day's files at run time.
+Work per batch therefore follows the days the batch touches, and no state
+grows with the table's history. There is no watermark: a row that arrives
+days after its event day is still accepted.
+
+Each batch writes into its own ``batch_id`` partitions with dynamic partition
+overwrite, and the anti join ignores the batch's own partitions. A batch
+replayed after a restart therefore replaces exactly what its earlier attempt
+wrote, and files of an unfinished attempt are never visible, so restarts
+neither lose nor duplicate rows.
 """
 
 from __future__ import annotations
@@ -15,11 +23,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carlead import config
+from carlead.functions.dates import partition_date
 from carlead.operators.listings import clean_counters
-from carlead.schemas import COUNTER_FIELDS, ddl
+from carlead.schemas import COUNTER_COLUMNS, COUNTER_FIELDS, ddl
 
+LOAD_DAY = "load_date"
+BATCH = "batch_id"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -41,6 +53,26 @@ def counter_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(f"{ddl(COUNTER_FIELDS)}, {LOAD_DAY} DATE, {BATCH} BIGINT").parquet(target)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return None
+        raise
+
+
+def new_counter_rows(batch: DataFrame, stored: DataFrame | None, batch_id: int, start: dt.date, end: dt.date) -> DataFrame:
+    """The batch's clean rows, one copy each, that no earlier batch stored."""
+    rows = clean_counters(batch, start, end).distinct().withColumn(LOAD_DAY, partition_date())
+    if stored is None:
+        return rows
+    days = rows.select(LOAD_DAY).distinct()
+    earlier = stored.where(F.col(BATCH) != batch_id).join(F.broadcast(days), LOAD_DAY, "left_semi").drop(BATCH)
+    same_row = [rows[c].eqNullSafe(earlier[c]) for c in COUNTER_COLUMNS] + [rows[LOAD_DAY] == earlier[LOAD_DAY]]
+    return rows.join(earlier, same_row, "left_anti")
+
+
 def ingest_counters(
     stream: DataFrame,
     target: str,
@@ -48,13 +80,21 @@ def ingest_counters(
     start: dt.date = config.DEFAULT_START,
     end: dt.date = config.DEFAULT_END,
 ) -> None:
-    """Run the ingestion until the source has no new files, appending to ``target``."""
-    use_rocksdb_state(stream.sparkSession)
-    cleaned = clean_counters(stream, start, end).dropDuplicates()
+    """Run the ingestion until the source has no new files, adding new rows to ``target``."""
+    spark = stream.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_counter_rows(batch, _stored(spark, target), batch_id, start, end)
+        (
+            fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(LOAD_DAY, BATCH)
+            .parquet(target)
+        )
+
     query = (
-        cleaned.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", target)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -63,5 +103,8 @@ def ingest_counters(
 
 
 def read_counters(spark: SparkSession, target: str) -> DataFrame:
-    """The committed rows of the counters table (files of unfinished batches are ignored)."""
-    return spark.read.schema(ddl(COUNTER_FIELDS)).parquet(target)
+    """The committed rows of the counters table, with their ten columns."""
+    stored = _stored(spark, target)
+    if stored is None:
+        return spark.createDataFrame([], ddl(COUNTER_FIELDS))
+    return stored.select(*COUNTER_COLUMNS)
