@@ -85,8 +85,11 @@ def ingest_counters(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_counter_rows(batch, _stored(spark, target), batch_id, start, end)
+        # Rebalance by day so each day of the batch is written as a few right-sized
+        # files instead of one small file per task.
         (
             fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .hint("rebalance", LOAD_DAY)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_DAY, BATCH)
