@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carlead import config
-from carlead.jobs.builds import training_table
+from carlead.jobs.builds import TRAINING_CTE, training_table
 from carlead.operators import listings as L
 from carlead.schemas import COHORT_FIELDS, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS, TRAINING_FIELDS, ddl
 from carlead.session import run_folder, table_name
@@ -53,6 +53,9 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_source(spark, location, ddl(TRAINING_FIELDS)).select(*CSV_SHOWN)
 
 
+CSV_EXPORT_SQL = f"WITH {TRAINING_CTE} SELECT {', '.join(CSV_SHOWN)} FROM training"
+
+
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialise the cohort as a named table twice in a row; the table holds one copy."""
     name = table_name("cohort")

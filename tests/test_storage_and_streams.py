@@ -49,6 +49,7 @@ def test_csv_export_reads_back_the_training_table(spark, sf001):
     from carlead.jobs.builds import training_table
 
     _same(exported, training_table(spark, sf001).select(*SJ.CSV_SHOWN))
+    assert_same_bag(exported, sf001, SJ.CSV_EXPORT_SQL)
 
 
 def test_partition_ingest_equals_range_scan(spark, sf001):
