@@ -24,6 +24,28 @@ JOB_SETTINGS = {
 }
 
 
+MB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffles start with one partition per ``target_partition_mb`` of input
+    (at least two per core) and adaptive execution merges the small ones, so
+    no task has to hold more than a few hundred megabytes; scans split files
+    at the same size. Broadcasts stay capped at 64 MB of measured size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // (target_partition_mb * MB)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * target_partition_mb}m",
+    }
+
+
 def build_session(app_name: str = "carlead", master: str | None = None, **conf: str) -> SparkSession:
     """Get or create a session with the job settings; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)

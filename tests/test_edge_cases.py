@@ -248,3 +248,12 @@ def test_tiers_of_days_equal_label_then_tiers(spark, sf001):
     two_steps = S.package_tiers(S.package_label(days, PACK_FAMILIES))
     one_step = S.tiers_of_days(days, PACK_FAMILIES)
     assert two_steps.exceptAll(one_step).count() == 0 and one_step.exceptAll(two_steps).count() == 0
+
+
+def test_scale_settings_follow_input_size():
+    from carlead.session import scale_settings
+
+    small = scale_settings(10 * 2**20, 8)
+    large = scale_settings(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
