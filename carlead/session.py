@@ -30,12 +30,16 @@ MB = 1024 * 1024
 def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256) -> dict[str, str]:
     """Shuffle and scan sizing for an input of ``input_bytes`` on ``cores`` executor cores.
 
-    Shuffles start with one partition per ``target_partition_mb`` of input
-    (at least two per core) and adaptive execution merges the small ones, so
-    no task has to hold more than a few hundred megabytes; scans split files
-    at the same size. Broadcasts stay capped at 64 MB of measured size.
+    Scans split files at ``target_partition_mb``. Shuffles start with one
+    partition per ``target_partition_mb`` of input, clamped to two to four per
+    core: the jobs filter and project before they shuffle, so shuffled data is
+    a fraction of the input, and the number of shuffle blocks (map tasks times
+    partitions) must stay manageable. Adaptive execution then merges small
+    partitions to the advisory size and splits skewed ones. Broadcasts stay
+    capped at 64 MB of measured size.
     """
-    partitions = max(2 * cores, -(-input_bytes // (target_partition_mb * MB)))
+    by_size = -(-input_bytes // (target_partition_mb * MB))
+    partitions = min(max(2 * cores, by_size), 4 * cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

@@ -256,4 +256,5 @@ def test_scale_settings_follow_input_size():
     small = scale_settings(10 * 2**20, 8)
     large = scale_settings(100 * 2**40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert large["spark.sql.shuffle.partitions"] == str(4 * 8000)
+    assert scale_settings(2 * 2**40, 8000)["spark.sql.shuffle.partitions"] == str(16000)
