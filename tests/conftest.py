@@ -17,6 +17,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": checkpoints,
+            "spark.sql.warehouse.dir": f"{checkpoints}/warehouse",
             "spark.driver.memory": "4g",
         },
     )
