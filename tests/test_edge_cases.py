@@ -1,4 +1,7 @@
-"""Hand-built rows for NULLs, ties and boundaries that the shared tables may lack."""
+"""Hand-built rows for NULLs, ties and boundaries that the shared tables may lack.
+
+Every listing, seller, counter and order line here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ QUICK = Boosting(rounds=15, depth=3)
 
 
 def _rows(spark, n, seed):
-    """Listings whose contact count follows their price and photo count, plus noise."""
+    """Listings whose contact count follows their price and photo count, plus noise (made up for the test)."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):

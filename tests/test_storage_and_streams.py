@@ -29,6 +29,7 @@ def _same(a, b):
 
 
 def test_csv_round_trip_keeps_odd_text(spark):
+    # Made-up values for the test: leading zeros, quotes, commas, line breaks, padding, NULL and ''.
     schema = "code STRING, note STRING, price DECIMAL(18,2), day DATE, rate DOUBLE, flag BOOLEAN"
     rows = [
         ("01000", 'a"b,c', decimal.Decimal("10.50"), dt.date(2024, 1, 2), 0.1, True),
