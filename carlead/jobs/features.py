@@ -299,3 +299,17 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_position_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new listing's asking price relative to the median asking price of its make, model and year."""
     return price_position(distinct_cohort(spark, data_dir))
+
+
+def language_tag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the language tagger agrees with the labelled language of whole documents, per language.
+
+    Every document is tagged over its whole text; the word lists were not fitted
+    on these documents, so this is a held-out measure.
+    """
+    documents = Tables(spark, data_dir).documents.select("lang", "text")
+    tagged = language.with_language(documents, "text", "tagged")
+    return tagged.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.sum(F.when(F.col("tagged") == F.col("lang"), 1).otherwise(0)).cast("bigint").alias("correct"),
+    ).withColumn("accuracy", F.col("correct") / F.col("documents"))

@@ -152,7 +152,16 @@ TRAINING_FIELDS = COHORT_FIELDS + [
 ]
 INFERENCE_FIELDS = TRAINING_FIELDS[: len(TRAINING_FIELDS) - len(OUTCOME_COLUMNS)]
 
+DOCUMENT_FIELDS = [
+    ("doc_id", "bigint"),
+    ("text", "string"),
+    ("lang", "string"),
+    ("source", "string"),
+    ("n_chars", "bigint"),
+]
+
 TABLE_FIELDS = {
+    "documents": DOCUMENT_FIELDS,
     "listing_snapshots": SNAPSHOT_FIELDS,
     "event_counters": COUNTER_FIELDS,
     "subscriptions": SUBSCRIPTION_FIELDS,

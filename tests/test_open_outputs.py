@@ -103,3 +103,11 @@ def test_price_position_uses_a_group_median(spark, sf001):
         assert math.ceil(0.499 * n) - 1 <= rank <= math.ceil(0.501 * n) + 1
         for _, r in rows.iterrows():
             assert abs(r.price_position - float(r.price) / median) < 1e-9
+
+
+def test_language_tags_agree_with_labelled_documents(spark, sf0001):
+    rows = FJ.language_tag_accuracy(spark, sf0001).collect()
+    assert {r.lang for r in rows} == {"de", "en", "es", "fr"}
+    total = sum(r.documents for r in rows)
+    assert sum(r.correct for r in rows) / total > 0.9
+    assert all(r.accuracy > 0.8 for r in rows)
