@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carlead.operators.listings import CONTACT, DETAIL_VIEW, IMPRESSION, event_kind
+from carlead.operators.listings import CONTACT, DETAIL_VIEW, IMPRESSION, event_kind, is_kind
 from carlead.operators.quality import counter_daily_increments
 from carlead.operators.temporal import horizon_join
 from carlead.operators.sellers import seller_match_key
@@ -135,7 +135,7 @@ def time_to_first_contact(cohort: DataFrame, cleaned: DataFrame, days: int = 45)
     increment inside ``[date_snapshot, date_snapshot + days]`` is the first
     contact. Listings without one are absent.
     """
-    contacts = cleaned.where(event_kind() == CONTACT)
+    contacts = cleaned.where(is_kind(CONTACT))
     rises = counter_daily_increments(contacts).where(F.col("daily_count") > 0)
     events = rises.select("classified_ref", "event_date", F.col("daily_count").alias("toto"))
     pairs = horizon_join(cohort.select("reference", "date_snapshot").distinct(), events, days=days)

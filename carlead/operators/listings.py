@@ -53,8 +53,13 @@ def clean_counters(
     """Counter rows loaded within the range, of acceptable quality, from an allowed source.
 
     A NULL completion quality counts as ``'0'``; a NULL source is dropped.
+    Every test is a plain ``IS NULL`` / ``IN`` predicate, so all of them reach
+    the Parquet scan and can skip row groups.
     """
-    quality_ok = F.coalesce(F.col("completion_quality"), F.lit("0")).isin(*accepted_quality)
+    quality = F.col("completion_quality")
+    quality_ok = quality.isin(*accepted_quality)
+    if "0" in accepted_quality:
+        quality_ok = quality.isNull() | quality_ok
     source_ok = F.col("event_source").isNotNull() & ~F.col("event_source").isin(*excluded_sources)
     return date_partition_scan(counters, start, end).where(quality_ok & source_ok).select(*COUNTER_COLUMNS)
 
@@ -75,6 +80,15 @@ def event_kind() -> F.Column:
     )
 
 
+def is_kind(kind: str) -> F.Column:
+    """The predicate of one outcome kind on type and page, in a form the scan can apply."""
+    kind_type, page = F.col("event_type"), F.col("event_page")
+    if kind == CONTACT:
+        return kind_type.isin(*config.CONTACT_EVENT_TYPES)
+    shown_on = config.LISTING_PAGE if kind == IMPRESSION else config.DETAIL_PAGE
+    return (kind_type == config.DISPLAYED) & (page == shown_on)
+
+
 def _as_events(rows: DataFrame) -> DataFrame:
     return rows.select(
         "classified_ref",
@@ -85,22 +99,23 @@ def _as_events(rows: DataFrame) -> DataFrame:
 
 def impression_events(cleaned: DataFrame) -> DataFrame:
     """Result-page impressions as (listing, event day, running total)."""
-    return _as_events(cleaned.where(event_kind() == IMPRESSION))
+    return _as_events(cleaned.where(is_kind(IMPRESSION)))
 
 
 def detail_view_events(cleaned: DataFrame) -> DataFrame:
     """Detail-page views as (listing, event day, running total)."""
-    return _as_events(cleaned.where(event_kind() == DETAIL_VIEW))
+    return _as_events(cleaned.where(is_kind(DETAIL_VIEW)))
 
 
 def contact_events(cleaned: DataFrame) -> DataFrame:
     """Phone and mail contacts on any page as (listing, event day, running total)."""
-    return _as_events(cleaned.where(event_kind() == CONTACT))
+    return _as_events(cleaned.where(is_kind(CONTACT)))
 
 
 def outcome_events(cleaned: DataFrame) -> DataFrame:
     """All three outcome kinds from one scan, tagged with ``kind``."""
-    tagged = cleaned.withColumn("kind", event_kind()).where(F.col("kind").isNotNull())
+    used_types = F.col("event_type").isin(config.DISPLAYED, *config.CONTACT_EVENT_TYPES)
+    tagged = cleaned.where(used_types).withColumn("kind", event_kind()).where(F.col("kind").isNotNull())
     return tagged.select(
         "classified_ref",
         F.col("date_snapshot").alias("event_date"),

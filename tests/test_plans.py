@@ -48,3 +48,6 @@ def test_counter_outcome_reads_only_needed_columns(spark, sf0001):
     read = scan.split("ReadSchema: ")[1]
     assert "event_type" in read and "nb_occurence_total" in read
     assert "vehicle" not in read
+    pushed = scan.split("PushedFilters: ")[1]
+    assert "In(event_type, [EDIT_MAIL_CLICKED,PHONE_CLICKED])" in pushed
+    assert "IsNull(completion_quality)" in pushed
