@@ -26,8 +26,13 @@ def listing_cohort(
     landed late is judged by when it was loaded. Duplicate rows stay.
     """
     day = partition_date()
+    # Implied by the two day tests below, and unlike them a plain range on a
+    # column: the Parquet scan can skip row groups by their statistics.
+    first_online = F.col("first_online_date").between(
+        F.lit(start - dt.timedelta(days=1)), F.lit(end - dt.timedelta(days=1))
+    )
     kept = date_partition_scan(snapshots, start, end).where(
-        F.col("f_status_online") & (day == shift_days("first_online_date", 1))
+        F.col("f_status_online") & first_online & (day == shift_days("first_online_date", 1))
     )
     return kept.select(*columns)
 

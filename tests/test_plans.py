@@ -39,6 +39,8 @@ def test_cohort_filters_reach_the_scan(spark, sf0001):
     plan = _plan(listings.listing_cohort(spark, sf0001))
     assert "PushedFilters: [IsNotNull(year), IsNotNull(month), IsNotNull(day), IsNotNull(f_status_online)" in plan
     assert "EqualTo(f_status_online,true)" in plan
+    assert "GreaterThanOrEqual(first_online_date,2023-10-31)" in plan
+    assert "LessThanOrEqual(first_online_date,2024-05-15)" in plan
 
 
 def test_counter_outcome_reads_only_needed_columns(spark, sf0001):
