@@ -53,3 +53,17 @@ def test_counter_outcome_reads_only_needed_columns(spark, sf0001):
     pushed = scan.split("PushedFilters: ")[1]
     assert "In(event_type, [EDIT_MAIL_CLICKED,PHONE_CLICKED])" in pushed
     assert "IsNull(completion_quality)" in pushed
+
+
+def test_latest_day_totals_add_no_shuffle_after_the_join(spark, sf0001):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = _plan(outcomes.listing_contacts(spark, sf0001))
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" in plan
