@@ -105,3 +105,13 @@ def test_saved_model_scores_identically(spark, classifier, held_out, tmp_path):
     after = score(reloaded, held_out).select("reference", F.col("lead_probability").alias("b"))
     assert before.join(after, "reference").where(F.col("a") != F.col("b")).count() == 0
     assert load_model(str(tmp_path / "missing")) is None
+
+
+def test_segment_models_of_both_kinds(train):
+    from carlead.models.training import fit_segment_models
+
+    for kind in ("regressor", "classifier"):
+        models = fit_segment_models(train, kind, QUICK)
+        assert sorted(models) == [0, 1]
+        zero = score(models[0], train.where("coalesce(nb_ic, 0) = 0")).select("prediction").distinct().collect()
+        assert [r.prediction for r in zero] == [0.0]
