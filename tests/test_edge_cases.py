@@ -178,6 +178,7 @@ def test_split_color(spark, phrase, colour, adjective):
 
 
 @pytest.mark.parametrize("phrase,lang", [("Black metallic", "en"), ("bleu nacré mat", "fr"), ("schwarz matt", "de"),
+                                         ("rose", "fr"), ("orange", "fr"), ("orange metallic", "en"),
                                          ("azul oscuro", "es"), ("xyz 42", "Unknown"), (None, "Unknown")])
 def test_tag_language(spark, phrase, lang):
     df = spark.createDataFrame([(phrase,)], "t string")
