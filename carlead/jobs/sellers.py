@@ -123,13 +123,13 @@ FROM cohort c LEFT JOIN packages p ON upper(c.owner_correlation_id) = p.ccl_nume
 def seller_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: how many calendar days it held a valid line, and the first and last of them.
 
-    The distinct count is planned as a two-level aggregate (seller and day
-    first, combined map-side), so a dealer with lines everywhere is reduced
-    to one row per day before it meets a single task.
+    Two aggregation levels, (seller, day) first and combined map-side, so a
+    dealer with lines everywhere is reduced to one row per day before it
+    meets a single task.
     """
-    days = _active_days(spark, data_dir, config.ALL_FAMILIES)
+    days = _active_days(spark, data_dir, config.ALL_FAMILIES).select("ccl_numero", "date_snapshot").distinct()
     return days.groupBy("ccl_numero").agg(
-        F.count_distinct("date_snapshot").alias("active_days"),
+        F.count(F.lit(1)).alias("active_days"),
         F.min("date_snapshot").alias("first_active_day"),
         F.max("date_snapshot").alias("last_active_day"),
     )

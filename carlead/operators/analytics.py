@@ -12,14 +12,22 @@ from carlead.operators.sellers import seller_match_key
 
 
 def listing_lifetime(snapshots: DataFrame) -> DataFrame:
-    """Per listing: first online date, first and last snapshot days, last online day, online days."""
-    online_day = F.when(F.col("f_status_online"), F.col("date_snapshot"))
-    return snapshots.groupBy("reference").agg(
-        F.min("first_online_date").alias("first_online_date"),
+    """Per listing: first online date, first and last snapshot days, last online day, online days.
+
+    Two explicit aggregation levels, per (listing, day) then per listing, both
+    combined map-side; mixing a distinct count with other aggregates in one
+    step would make Spark duplicate every input row first.
+    """
+    per_day = snapshots.groupBy("reference", "date_snapshot").agg(
+        F.min("first_online_date").alias("_first_online"), F.max(F.col("f_status_online").cast("int")).alias("_online")
+    )
+    online_day = F.when(F.col("_online") == 1, F.col("date_snapshot"))
+    return per_day.groupBy("reference").agg(
+        F.min("_first_online").alias("first_online_date"),
         F.min("date_snapshot").alias("first_seen"),
         F.max("date_snapshot").alias("last_seen"),
         F.max(online_day).alias("last_online"),
-        F.count_distinct(online_day).alias("online_days"),
+        F.count(online_day).alias("online_days"),
     )
 
 
@@ -59,11 +67,18 @@ def seller_daily_stock(online_rows: DataFrame) -> DataFrame:
 
 
 def vehicle_relist_groups(snapshots: DataFrame) -> DataFrame:
-    """Vehicles listed under two or more references, with their first and last online dates."""
-    groups = snapshots.groupBy("vehicle_id").agg(
-        F.count_distinct("reference").alias("n_references"),
-        F.min("first_online_date").alias("first_online"),
-        F.max("first_online_date").alias("last_online"),
+    """Vehicles listed under two or more references, with their first and last online dates.
+
+    Aggregated per (vehicle, reference) first, then per vehicle, so the distinct
+    count needs no duplicated input rows.
+    """
+    per_listing = snapshots.groupBy("vehicle_id", "reference").agg(
+        F.min("first_online_date").alias("_first"), F.max("first_online_date").alias("_last")
+    )
+    groups = per_listing.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("n_references"),
+        F.min("_first").alias("first_online"),
+        F.max("_last").alias("last_online"),
     )
     return groups.where(F.col("n_references") >= 2)
 
@@ -94,13 +109,16 @@ def daily_listing_funnel(cleaned: DataFrame) -> DataFrame:
 
 
 def contact_rate_by_make(training: DataFrame) -> DataFrame:
-    """Per make: distinct listing snapshots, how many had a contact, and their share."""
+    """Per make: distinct listing snapshots, how many had a contact, and their share.
+
+    A listing's contact count is the same on all its rows, so after one
+    distinct over (make, listing, day, hit) a count and a sum finish the job.
+    """
     listings = training.select(
-        "vehicle_make", "reference", "date_snapshot", (F.coalesce(F.col("nb_ic"), F.lit(0)) > 0).alias("_hit")
+        "vehicle_make", "reference", "date_snapshot", (F.coalesce(F.col("nb_ic"), F.lit(0)) > 0).cast("int").alias("_hit")
     ).distinct()
     grouped = listings.groupBy("vehicle_make").agg(
-        F.count_distinct("reference", "date_snapshot").alias("listings"),
-        F.count_distinct(F.when(F.col("_hit"), F.struct("reference", "date_snapshot"))).alias("with_contact"),
+        F.count(F.lit(1)).alias("listings"), F.sum("_hit").cast("bigint").alias("with_contact")
     )
     return grouped.withColumn("contact_rate", F.col("with_contact") / F.col("listings"))
 
