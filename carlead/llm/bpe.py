@@ -48,7 +48,7 @@ def gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
 class ByteBpe:
     """A byte-level BPE vocabulary file, ready to encode and decode batches of texts."""
 
-    def __init__(self, path: str, remembered_words: int = 500_000):
+    def __init__(self, path: str, remembered_words: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, characters = spec["model"]["vocab"], byte_characters()
