@@ -49,17 +49,17 @@ def build_lexicon(texts: DataFrame, text_col: str = "text", min_share: float = 0
 
 
 def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """One row per distinct ``keys``, with ``parts``: an array of 32-bit hashes, NULL for a part without terms.
+    """One row per text with a word: its ``keys`` and ``parts``: an array of 32-bit hashes, NULL for a part without terms.
 
     The first part covers all terms, the second the lexicon, the others its random
-    subsets. Texts without a word give no row. ``keys`` should name a document; the
-    terms of rows with equal keys are taken together.
+    subsets. Repeated rows give repeated results.
     """
-    terms = texts.select(*keys, F.explode(term_hashes(F.col(text_col))).alias("term"))
+    rows = texts.select(*keys, F.monotonically_increasing_id().alias("_row"), term_hashes(F.col(text_col)).alias("_terms"))
+    terms = rows.select(*keys, "_row", F.explode("_terms").alias("term"))
     has = lambda i: F.col("subsets").bitwiseAND(F.lit(1 << i)) != 0
     parts = [F.bit_xor("term").alias("all")]
     parts += [F.bit_xor(F.when(has(i), F.col("term"))).alias(f"part{i}") for i in range(SUBSETS)]
-    found = terms.join(F.broadcast(lexicon), "term", "left").groupBy(*keys).agg(*parts)
+    found = terms.join(F.broadcast(lexicon), "term", "left").groupBy(*keys, "_row").agg(*parts)
     short = [F.shiftright(name, 32).cast("int") for name in ("all", *[f"part{i}" for i in range(SUBSETS)])]
     return found.select(*keys, F.array(*short).alias("parts"))
 
