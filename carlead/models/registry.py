@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from carlead.models.training import BoostedModel
 from carlead.session import work_dir
 
 LEAD_MODEL = "lead_model"
@@ -21,18 +23,22 @@ def model_home(spark: SparkSession, data_dir: str) -> str:
     return f"{work_dir(spark)}/models/{tag}"
 
 
-def save_model(model: PipelineModel, location: str) -> None:
-    model.write().overwrite().save(location)
+def save_model(spark: SparkSession, model: BoostedModel, location: str) -> None:
+    """Save a model as a one-row table, replacing an earlier one."""
+    row = spark.range(1).select(F.lit(model.to_json()).alias("model"))
+    row.coalesce(1).write.mode("overwrite").parquet(location)
 
 
-def load_model(location: str, spark: SparkSession | None = None) -> PipelineModel | None:
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def load_model(spark: SparkSession, location: str) -> BoostedModel | None:
     """The saved model at ``location``, or None when nothing was saved there."""
-    reader = PipelineModel.read()
-    if spark is not None:
-        reader = reader.session(spark)
     try:
-        return reader.load(location)
-    except Exception as error:
-        if "does not exist" in str(error) or "Path does not exist" in str(error) or "FileNotFound" in str(error):
+        return BoostedModel.from_json(spark.read.schema("model string").parquet(location).first()["model"])
+    except AnalysisException as error:
+        if missing_path(error):
             return None
         raise

@@ -98,20 +98,43 @@ def test_unknown_model_key_fails(classifier, held_out):
 
 def test_saved_model_scores_identically(spark, classifier, held_out, tmp_path):
     location = str(tmp_path / "lead_model")
-    save_model(classifier, location)
-    save_model(classifier, location)
-    reloaded = load_model(location, spark.newSession())
+    save_model(spark, classifier, location)
+    save_model(spark, classifier, location)
+    reloaded = load_model(spark.newSession(), location)
     before = score(classifier, held_out).select("reference", F.col("lead_probability").alias("a"))
     after = score(reloaded, held_out).select("reference", F.col("lead_probability").alias("b"))
     assert before.join(after, "reference").where(F.col("a") != F.col("b")).count() == 0
-    assert load_model(str(tmp_path / "missing")) is None
+    assert load_model(spark, str(tmp_path / "missing")) is None
 
 
-def test_segment_models_of_both_kinds(train):
+def test_segment_models_follow_a_target_that_varies_in_both_segments(train):
     from carlead.models.training import fit_segment_models
 
-    for kind in ("regressor", "classifier"):
-        models = fit_segment_models(train, kind, QUICK)
-        assert sorted(models) == [0, 1]
-        zero = score(models[0], train.where("coalesce(nb_ic, 0) = 0")).select("prediction").distinct().collect()
-        assert [r.prediction for r in zero] == [0.0]
+    rows = train.withColumn("nb_detail", (F.col("pictures_data_count") * 3).cast("long"))
+    models = fit_segment_models(rows, QUICK, target="nb_detail")
+    assert sorted(models) == [0, 1]
+    for key, segment in ((0, "nb_ic = 0"), (1, "nb_ic > 0")):
+        assert models[key].trees.leaves
+        assert score(models[key], rows.where(segment)).select("prediction").distinct().count() > 5
+
+
+def test_every_column_is_a_feature_but_identifiers_and_outcomes(spark):
+    from carlead.models.training import IDENTIFIERS, OUTCOMES, feature_expressions
+    from carlead.schemas import TRAINING_COLUMNS
+
+    rows = spark.range(1).select(F.lit("2024-01-02").cast("date").alias("date_snapshot"), *[
+        F.lit("x").alias(c) for c in TRAINING_COLUMNS if c != "date_snapshot"
+    ])
+    found = " ".join(feature_expressions(rows))
+    left_out = {c for c in TRAINING_COLUMNS if f"`{c}`" not in found and c != "date_snapshot"}
+    assert left_out == {c for c in TRAINING_COLUMNS if c in IDENTIFIERS + OUTCOMES}
+
+
+def test_several_tasks_grow_the_same_trees_as_one(train):
+    from carlead.models.boosting import fit_trees
+
+    rows = train.select(F.col("nb_ic").cast("double").alias("label"), F.array("price", F.col("pictures_data_count").cast("double")).alias("features"))
+    one = fit_trees(rows, 2, 5, 3, 0.1, False)
+    three = fit_trees(rows, 2, 5, 3, 0.1, False, rows_per_task=130)
+    assert one.features == three.features and one.thresholds == three.thresholds
+    assert max(abs(a - b) for x, y in zip(one.leaves, three.leaves) for a, b in zip(x, y)) < 1e-9
