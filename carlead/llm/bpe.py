@@ -48,7 +48,7 @@ def gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
 class ByteBpe:
     """A byte-level BPE vocabulary file, ready to encode and decode batches of texts."""
 
-    def __init__(self, path: str, remembered_words: int = 1_000_000):
+    def __init__(self, path: str, remembered_words: int = 250_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, characters = spec["model"]["vocab"], byte_characters()
@@ -153,7 +153,7 @@ def load_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _slices(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[str]]:
+def _slices(texts: pd.Series, characters: int = 300_000) -> Iterator[list[str]]:
     """Consecutive texts of about ``characters`` in all, so that long texts do not pile up."""
     held, size = [], 0
     for text in texts:

@@ -28,6 +28,17 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python at most ``rows`` rows at a time in this session: texts can be long.
+
+    Spark's default of 10,000 texts per batch, held several times over by each
+    worker, takes more memory than the work itself. A smaller setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def broadcast_if_small(staged: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """Mark a staged table of short rows for broadcasting if it has few of them.
 

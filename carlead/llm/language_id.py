@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carlead.llm.common import limit_batches
+
 PLACES = 1 << 13
 UNDETERMINED = "und"
 SPACE = 32
@@ -81,6 +83,7 @@ def fit_language_model(
     thing that reaches the driver, as one bit per n-gram place. Rows without a
     language or a letter are left out; without any, nothing can be predicted.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(seed), id_col, text_col).alias("draw")
     ).where("text IS NOT NULL AND lang IS NOT NULL")
@@ -118,6 +121,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
 
     A text that is NULL or has no letter is ``und`` with score 0.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

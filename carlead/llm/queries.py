@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlead.llm import bpe
-from carlead.llm.common import read_table, stage
+from carlead.llm.common import limit_batches, read_table, stage
 from carlead.llm.host_quality import judge_documents
 from carlead.llm.html_extraction import main_text_column
 from carlead.llm.language_id import fit_language_model, with_language
@@ -37,6 +37,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digest of each document's token ids, and digest of the text decoded from them."""
+    limit_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode_column(F.col("text"), path).alias("tokens"))
     return tokens.select(

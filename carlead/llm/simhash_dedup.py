@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlead.llm.common import connected_components, stage
+from carlead.llm.common import connected_components, limit_batches, stage
 
 SEED = 42
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -48,6 +48,7 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
 
 def with_fingerprint(docs: DataFrame, text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """Add the column ``fingerprint`` (long)."""
+    limit_batches(docs.sparkSession)
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:

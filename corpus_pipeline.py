@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlead.llm import bpe
-from carlead.llm.common import ASCII_SPACE, broadcast_if_small, read_table, stage
+from carlead.llm.common import ASCII_SPACE, broadcast_if_small, limit_batches, read_table, stage
 from carlead.llm.language_id import UNDETERMINED, fit_language_model, with_language
 from carlead.llm.line_dedup import drop_copied_lines
 from carlead.llm.simhash_dedup import near_duplicate_groups
@@ -55,6 +55,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packed 32-bit token ids of every document."""
+    limit_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = docs.select("doc_id", "lang", "source", bpe.encode_column(F.col("text"), path).alias("tokens"))
     return tokens.withColumn("n_tokens", bpe.token_count(F.col("tokens")))
