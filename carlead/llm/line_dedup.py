@@ -44,25 +44,30 @@ def half_keys(line: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def blocks(line: Column) -> Column:
+def block_step(length: Column) -> Column:
+    """A power of two near the square root of a line's length."""
+    return F.pow(F.lit(2), F.ceil(F.log2(length) / 2)).cast("int")
+
+
+def blocks() -> Column:
     """Every way to leave out one short block of a line: start, kept tail length and hash of the rest.
 
-    Starts and tails are multiples of a step near the square root of the length,
-    a power of two, so that lines of nearly equal length cut alike. A line whose
-    successor in length has another step is cut by both.
+    Reads the columns ``line``, ``length``, ``step`` and ``next_step``. Starts and
+    tails are multiples of the step, so that lines of nearly equal length cut alike.
+    A line whose successor in length has another step is cut by both.
     """
-    length = F.length(line)
+    line, length = F.col("line"), F.col("length")
 
     def cut(step: Column) -> Column:
         starts = F.sequence(F.lit(0), F.floor(length / step).cast("int"))
-        tails = lambda start: F.array(*[F.floor((length - start * step) / step).cast("int") - less for less in (0, 1)])
-        both = F.flatten(F.transform(starts, lambda s: F.transform(tails(s), lambda t: F.struct((s * step).alias("start"), (t * step).alias("tail")))))
+        tail = lambda start, less: (F.floor(length / step).cast("int") - start - less) * step
+        one = lambda start, less: F.struct((start * step).alias("start"), tail(start, less).alias("tail"))
+        both = F.flatten(F.transform(starts, lambda start: F.array(one(start, 0), one(start, 1))))
         return F.filter(both, lambda b: b["tail"] >= 0)
 
-    step = lambda n: F.pow(F.lit(2), F.ceil(F.log2(n) / 2)).cast("int")
-    cuts = F.array_distinct(F.concat(cut(step(length)), cut(step(length + 1))))
+    other = F.when(F.col("step") != F.col("next_step"), cut(F.col("next_step")))
     return F.transform(
-        cuts,
+        F.when(other.isNull(), cut(F.col("step"))).otherwise(F.concat(cut(F.col("step")), other)),
         lambda b: F.struct(
             b["start"].alias("start"),
             b["tail"].alias("tail"),
@@ -94,8 +99,10 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
         .select("x", "y", "first", "line")
         .distinct()
     )
+    length = F.length("line")
+    texts = texts.withColumns({"length": length, "step": block_step(length), "next_step": block_step(length + 1)})
     texts = stage(texts, "line_dedup")
-    cut = texts.select("x", "first", "line", F.explode(blocks(F.col("line"))).alias("b")).select(
+    cut = texts.select("x", "first", "line", F.explode(blocks()).alias("b")).select(
         "x", "first", "b.start", "b.rest",
         F.expr("substr(line, b.start + 1, length(line) - b.start - b.tail)").alias("block"),
     )
@@ -166,7 +173,7 @@ def drop_copied_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     found = copied_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), min_chars)
     found = broadcast_if_small(stage(found, "line_dedup").withColumnRenamed("doc_id", "_of"))
-    lines = F.split(F.col(text_col), "\n", -1)
+    lines = F.when(F.col("removed").isNotNull(), F.split(F.col(text_col), "\n", -1))
     joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_of")), "left").withColumn("_lines", lines)
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed"))
     text = F.array_join(F.transform(stay, lambda i: F.get(F.col("_lines"), i)), "\n")
