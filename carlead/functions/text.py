@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -10,9 +12,10 @@ from pyspark.sql.types import StringType
 TOKEN_PATTERN = r"(?U)\S+"
 
 
-def lowercase_strings(df: DataFrame) -> DataFrame:
-    """Every string column in Unicode lower case; other columns unchanged, order kept."""
-    lowered = {f.name: F.lower(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, StringType)}
+def lowercase_strings(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every string column but those in ``keep`` in Unicode lower case; other columns unchanged, order kept."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in keep]
+    lowered = {name: F.lower(F.col(name)) for name in texts}
     return df.withColumns(lowered) if lowered else df
 
 

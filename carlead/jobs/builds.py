@@ -35,6 +35,7 @@ TRAINING_SHOWN = SHOWN + [
     "nb_detail",
 ]
 INFERENCE_SHOWN = TRAINING_SHOWN[:-3]
+CIRCULATION_DATE = "vehicle_first_circulation_date"
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +48,21 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.inference_table(Tables(spark, data_dir))
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with the date of first circulation, from inputs staged in the working folder."""
+    staging = run_folder(spark, "training_inputs")
+    return T.training_table(Tables(spark, data_dir), staging=staging, extra=[CIRCULATION_DATE])
+
+
+def inference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inference table with the date of first circulation, from inputs staged in the working folder."""
+    staging = run_folder(spark, "inference_inputs")
+    return T.inference_table(Tables(spark, data_dir), staging=staging, extra=[CIRCULATION_DATE])
+
+
 def _write_built(plan_of, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    kept: list[DataFrame] = []
-    try:
-        return replace_table(plan_of(Tables(spark, data_dir), kept=kept), name, run_folder(spark, f"tables/{name}"))
-    finally:
-        for df in kept:
-            df.unpersist()
+    built = plan_of(Tables(spark, data_dir), staging=run_folder(spark, f"{name}_inputs"))
+    return replace_table(built, name, run_folder(spark, f"tables/{name}"))
 
 
 def training_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlead.functions import colors, dates, language, text
-from carlead.jobs.builds import TRAINING_CTE, training_table
+from carlead.jobs.builds import TRAINING_CTE, training_rows, training_table
 from carlead.jobs.sqlparts import COHORT_CTE, PARTITION_DATE
 from carlead.operators import listings as L
 from carlead.operators.analytics import price_position
 from carlead.operators import statistics as ST
+from carlead.operators.vehicles import LISTING_VERSION_KEY
 from carlead.operators.vehicles import catalog_price_join as join_catalog_price
 from carlead.plans.features import feature_table, with_text_features
 from carlead.session import run_folder
@@ -22,9 +23,12 @@ from carlead.sources.tables import Tables
 KEY = ["reference", "date_snapshot"]
 
 
-def distinct_cohort(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """One cohort row per (reference, date_snapshot): rows sharing that key are copies, so ``distinct`` suffices."""
-    columns = COHORT_COLUMNS + (extra or [])
+def distinct_cohort(spark: SparkSession, data_dir: str, columns: list[str] = COHORT_COLUMNS) -> DataFrame:
+    """The new listings with the given columns, one row per (reference, date_snapshot).
+
+    Rows sharing that key are copies. The columns are selected before the copies
+    collapse, so only they are read and shuffled.
+    """
     return L.listing_cohort(Tables(spark, data_dir).listing_snapshots, columns=columns).distinct()
 
 
@@ -43,7 +47,7 @@ LOWERCASE_TEXT_SQL = f"WITH {DISTINCT_COHORT_CTE} SELECT " + ", ".join(
 
 def postal_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department code of each new listing: the first two characters of its postal code."""
-    rows = distinct_cohort(spark, data_dir)
+    rows = distinct_cohort(spark, data_dir, [*KEY, "zip_code"])
     return rows.select(*KEY, text.postal_prefix(F.col("zip_code")).alias("zip_prefix"))
 
 
@@ -52,7 +56,7 @@ POSTAL_PREFIX_SQL = f"WITH {DISTINCT_COHORT_CTE} SELECT reference, date_snapshot
 
 def motor_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine type token of a three-word motorisation text."""
-    rows = distinct_cohort(spark, data_dir)
+    rows = distinct_cohort(spark, data_dir, [*KEY, "vehicle_motorization"])
     return rows.select(*KEY, text.motor_type(F.col("vehicle_motorization")).alias("motor_type"))
 
 
@@ -86,7 +90,7 @@ FROM vehicles"""
 
 def warranty_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of manufacturer warranty left at each new listing's snapshot."""
-    rows = distinct_cohort(spark, data_dir)
+    rows = distinct_cohort(spark, data_dir, [*KEY, "constructor_warranty_end_date"])
     return rows.select(*KEY, dates.warranty_days().alias("diff_warranty"))
 
 
@@ -97,7 +101,7 @@ FROM listings"""
 
 def vehicle_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle age in days at the snapshot, from the circulation date or else the model year."""
-    rows = distinct_cohort(spark, data_dir, extra=["vehicle_first_circulation_date"])
+    rows = distinct_cohort(spark, data_dir, [*KEY, "vehicle_first_circulation_date", "vehicle_year"])
     return rows.select(*KEY, dates.vehicle_age_days().alias("diff_circulation"))
 
 
@@ -113,7 +117,7 @@ WHERE f_status_online AND {PARTITION_DATE} BETWEEN DATE '2023-11-01' AND DATE '2
 
 def extract_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftmost colour word of each exterior colour text, as written and in French."""
-    rows = distinct_cohort(spark, data_dir)
+    rows = distinct_cohort(spark, data_dir, [*KEY, "vehicle_external_color"])
     raw = colors.color_raw(F.col("vehicle_external_color"))
     return rows.select(*KEY, raw.alias("color_raw"), colors.color_french(raw).alias("color_fr"))
 
@@ -138,31 +142,32 @@ FROM hits"""
 
 def split_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exterior colour text split into a canonical colour and a descriptive adjective."""
-    rows = distinct_cohort(spark, data_dir).select(*KEY, "vehicle_external_color")
+    rows = distinct_cohort(spark, data_dir, [*KEY, "vehicle_external_color"])
     return colors.with_color_split(rows, "vehicle_external_color").select(*KEY, "color", "adjective")
 
 
 def tag_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language code of each new listing's colour phrase, or ``'Unknown'``."""
-    rows = distinct_cohort(spark, data_dir).select(*KEY, "vehicle_external_color")
+    rows = distinct_cohort(spark, data_dir, [*KEY, "vehicle_external_color"])
     return language.with_language(rows, "vehicle_external_color", "lang")
 
 
 def extract_adjectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjectives and adjective pairs of each English or French colour phrase."""
-    rows = distinct_cohort(spark, data_dir).select(*KEY, "vehicle_external_color")
+    rows = distinct_cohort(spark, data_dir, [*KEY, "vehicle_external_color"])
     tagged = language.with_language(rows, "vehicle_external_color", "lang")
     return language.with_adjectives(tagged, "vehicle_external_color", "lang", "adjectives")
 
 
-def priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct new listings with the list price of their latest catalogue version."""
-    return join_catalog_price(distinct_cohort(spark, data_dir), Tables(spark, data_dir).vehicle_catalog)
+def priced_listings(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ("vehicle_trim_level",)) -> DataFrame:
+    """Each new listing's version columns, the ``extra`` ones and its catalogue version and list price."""
+    listings = distinct_cohort(spark, data_dir, [*KEY, *LISTING_VERSION_KEY, *extra])
+    return join_catalog_price(listings, Tables(spark, data_dir).vehicle_catalog)
 
 
 def catalog_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new listing with its catalogue version id and list price, or NULLs."""
-    return priced_listings(spark, data_dir).select(*KEY, "v_version_id", "v_specs_price")
+    """Each new listing with the version id and list price of its latest catalogue version."""
+    return priced_listings(spark, data_dir, extra=()).select(*KEY, "v_version_id", "v_specs_price")
 
 
 PRICED_CTE = f"""{DISTINCT_COHORT_CTE},
@@ -208,7 +213,7 @@ def approx_trim_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean list price per make, model and commercial name."""
-    return ST.model_mean_price(priced_listings(spark, data_dir))
+    return ST.model_mean_price(priced_listings(spark, data_dir, extra=()))
 
 
 _MODEL_MEANS = """SELECT vehicle_make, vehicle_model, vehicle_commercial_name, avg(v_specs_price) AS comm_model_price
@@ -289,7 +294,7 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "feature_table_build")
     rows, _encoders = feature_table(
-        training_table(spark, data_dir), Tables(spark, data_dir).vehicle_catalog, staging=folder
+        training_rows(spark, data_dir), Tables(spark, data_dir).vehicle_catalog, staging=folder
     )
     written = write_parquet(rows, f"{folder}/features")
     csv_sink(written, f"{folder}/features_csv")
@@ -298,14 +303,14 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_position_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new listing's asking price relative to the median asking price of its make, model and year."""
-    return price_position(distinct_cohort(spark, data_dir))
+    return price_position(distinct_cohort(spark, data_dir, [*KEY, "vehicle_make", "vehicle_model", "vehicle_year", "price"]))
 
 
 def language_tag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the language tagger agrees with the labelled language of whole documents, per language.
 
-    Every document is tagged over its whole text; the word lists were not fitted
-    on these documents, so this is a held-out measure.
+    Every document is tagged over its whole text. The shared function words were
+    chosen with word counts of such documents, so this is no held-out measure.
     """
     documents = Tables(spark, data_dir).documents.select("lang", "text")
     tagged = language.with_language(documents, "text", "tagged")

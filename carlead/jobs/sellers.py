@@ -26,10 +26,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.product_lookup(tables.subscriptions, tables.products)
 
 
-def _active_days(spark: SparkSession, data_dir: str, families) -> DataFrame:
+def _active_days(spark: SparkSession, data_dir: str, families, days_of=S.subscription_active_days) -> DataFrame:
     calendar = L.snapshot_calendar(Tables(spark, data_dir).listing_snapshots)
     valid = S.valid_subscriptions(_lines(spark, data_dir), config.MAIN_SITE, families)
-    return S.subscription_active_days(valid, calendar)
+    return days_of(valid, calendar)
 
 
 def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ WITH {CALENDAR_CTE}, {LINES_CTE}, {active_days_cte('days', ALL_SQL)} SELECT * FR
 
 def package_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller, day and product: the package label held by valid pack-family lines."""
-    return S.package_label(_active_days(spark, data_dir, config.ALL_FAMILIES), config.PACK_FAMILIES)
+    return S.package_label(_active_days(spark, data_dir, config.PACK_FAMILIES))
 
 
 _PACK_CTES = f"{CALENDAR_CTE}, {LINES_CTE}, {active_days_cte('pack_days', PACK_SQL)}, {TIERS_CTE}"
@@ -85,7 +85,7 @@ PACKAGE_TIERS_SQL = f"WITH {_PACK_CTES} SELECT * FROM tiers"
 
 def seller_package(spark: SparkSession, data_dir: str) -> DataFrame:
     """Package tiers each seller held on its first active snapshot day."""
-    return S.seller_package(package_tiers(spark, data_dir))
+    return S.seller_package(S.tiers_of_days(_active_days(spark, data_dir, config.PACK_FAMILIES, S.subscription_first_days)))
 
 
 SELLER_PACKAGE_SQL = f"WITH {_PACK_CTES} SELECT * FROM packages"
@@ -101,7 +101,7 @@ DAILY_SPEND_SQL = f"WITH {SELLER_CTES} SELECT * FROM spend_days"
 
 def seller_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's slots and spend on its first active snapshot day."""
-    return S.seller_spend(daily_spend(spark, data_dir))
+    return S.seller_spend(S.daily_spend(_active_days(spark, data_dir, config.ALL_FAMILIES, S.subscription_first_days)))
 
 
 SELLER_SPEND_SQL = f"WITH {SELLER_CTES} SELECT * FROM spend"

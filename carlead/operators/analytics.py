@@ -83,16 +83,16 @@ def vehicle_relist_groups(snapshots: DataFrame) -> DataFrame:
     return groups.where(F.col("n_references") >= 2)
 
 
-def approx_distinct_listings_per_seller(snapshots: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct references per seller from mergeable sketches (HyperLogLog++).
+def approx_distinct_listings_per_seller(snapshots: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct references per seller from mergeable sketches (HyperLogLog).
 
-    Each task builds one small sketch per seller and only sketches are
-    shuffled, so a dealer holding a large share of all rows costs no more
-    than any other seller.
+    Each task builds one sketch per seller and only sketches are shuffled. A
+    sketch grows with its seller's listings up to ``2 ** log2_buckets`` bytes
+    (standard error under 1%), so private sellers cost a few bytes each.
     """
     rows = snapshots.where(F.col("owner_correlation_id").isNotNull())
     return rows.groupBy(seller_match_key().alias("seller")).agg(
-        F.approx_count_distinct("reference", relative_error).alias("n_listings")
+        F.hll_sketch_estimate(F.hll_sketch_agg("reference", log2_buckets)).alias("n_listings")
     )
 
 

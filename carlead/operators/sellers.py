@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlead import config
 from carlead.functions.packages import package_tier
-from carlead.operators.temporal import active_interval_join, earliest_rows
+from carlead.operators.temporal import active_interval_join, earliest_rows, first_active_day
 
 LINE_FIELDS = [
     "ccl_numero",
@@ -65,26 +65,32 @@ def subscription_active_days(valid_lines: DataFrame, calendar: DataFrame) -> Dat
     return active_interval_join(valid_lines, calendar).select(*LINE_FIELDS)
 
 
+def subscription_first_days(valid_lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each valid line on its first active calendar day only.
+
+    Enough for whatever looks at a seller's first active day (``seller_package``,
+    ``seller_spend``), at one row per line instead of one per line and day.
+    """
+    return first_active_day(valid_lines, calendar).select(*LINE_FIELDS)
+
+
 def package_label(active_days: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
     """Per seller, day, goods type, showcase type and product name: the package label.
 
     ``'Pack MOTO'`` for motorbike goods, else the showcase type, else the
     product name. Duplicate lines collapse. With ``families``, only lines of
-    those families count; they are selected inside the aggregate rather than
-    by a filter, so a plan that also uses all lines (daily spend) shares the
-    same scans and calendar broadcast.
+    those families count.
     """
     keys = ["ccl_numero", "date_snapshot", "ccl_type_de_bien", "produit_type_vitrine", "produit_nom"]
-    label = F.when(F.col("ccl_type_de_bien") == config.MOTO_GOODS_TYPE, F.lit(config.MOTO_PACKAGE_LABEL)).otherwise(
+    if families is not None:
+        active_days = active_days.where(F.col("product_famille_de_produit").isin(*families))
+    return active_days.select(*keys, _label().alias("niveau_pack")).distinct()
+
+
+def _label() -> Column:
+    return F.when(F.col("ccl_type_de_bien") == config.MOTO_GOODS_TYPE, F.lit(config.MOTO_PACKAGE_LABEL)).otherwise(
         F.coalesce(F.col("produit_type_vitrine"), F.col("produit_nom"))
     )
-    if families is None:
-        return active_days.groupBy(*keys).agg(F.max(label).alias("niveau_pack"))
-    member = F.col("product_famille_de_produit").isin(*families)
-    grouped = active_days.groupBy(*keys).agg(
-        F.max(F.when(member, label)).alias("niveau_pack"), F.max(member).alias("_member")
-    )
-    return grouped.where(F.col("_member")).drop("_member")
 
 
 def package_tiers(labels: DataFrame) -> DataFrame:
@@ -97,16 +103,12 @@ def package_tiers(labels: DataFrame) -> DataFrame:
 def tiers_of_days(active_days: DataFrame, families: Sequence[str] = config.PACK_FAMILIES) -> DataFrame:
     """``package_tiers(package_label(...))`` in one aggregate.
 
-    The label is a function of the label step's own grouping keys, so its
-    ``max`` is the label itself and both steps reduce to one distinct over
-    (seller, day, goods type, tier) of the lines in ``families``.
+    Both steps reduce to one distinct over (seller, day, goods type, tier) of the
+    lines in ``families``.
     """
-    label = F.when(F.col("ccl_type_de_bien") == config.MOTO_GOODS_TYPE, F.lit(config.MOTO_PACKAGE_LABEL)).otherwise(
-        F.coalesce(F.col("produit_type_vitrine"), F.col("produit_nom"))
-    )
     members = active_days.where(F.col("product_famille_de_produit").isin(*families))
     return members.select(
-        "ccl_numero", "date_snapshot", "ccl_type_de_bien", package_tier(label).alias("niveau_pack")
+        "ccl_numero", "date_snapshot", "ccl_type_de_bien", package_tier(_label()).alias("niveau_pack")
     ).distinct()
 
 
@@ -146,7 +148,7 @@ def seller_spend(spend: DataFrame) -> DataFrame:
     """Each seller's spend row on its first active day, exactly one row per seller.
 
     ``daily_spend`` is unique per (seller, day), so the earliest row is a
-    single ``min_by`` aggregate, combined map-side.
+    single ``min_by`` aggregate.
     """
     measures = ["date_snapshot", "nb_place_parking", "selection_pack", "total_price", "total_price_hors_option"]
     first = spend.groupBy("ccl_numero").agg(F.min_by(F.struct(*measures), "date_snapshot").alias("_first"))

@@ -10,6 +10,8 @@
   day (``rank``, never ``row_number``). The rank filter is planned as a
   partial group limit before the shuffle, so a hot key sends only its
   candidate rows.
+* ``first_active_day``: the first calendar day of a validity interval by an equi-join,
+  without writing out the interval's other days.
 * ``active_interval_join``: closed validity intervals against a calendar of
   distinct days, broadcast because it is bounded by the number of days.
 """
@@ -101,3 +103,30 @@ def active_interval_join(
     days = F.broadcast(calendar.select(day))
     condition = (days[day] >= lines[start]) & (days[day] <= lines[end])
     return lines.join(days, condition, "inner")
+
+
+def first_active_day(
+    lines: DataFrame,
+    calendar: DataFrame,
+    start: str = "commande_date_de_debut",
+    end: str = "commande_date_de_fin",
+    day: str = "date_snapshot",
+) -> DataFrame:
+    """Each line once, on the first calendar day inside its closed ``[start, end]``.
+
+    Lines without such a day, or with a NULL bound, are left out. On the first
+    active day of any group of lines, the lines found here are all that are
+    active: a line that is active on it cannot have an earlier day of its own.
+
+    Every date up to the last calendar day is mapped to the next calendar day,
+    so the lines need an equi-join with a table bounded by the date range.
+    """
+    first = calendar.agg(F.min(day)).scalar()
+    known_days = calendar.where(F.col(day).isNotNull())
+    opening = F.date_add(F.lag(day).over(Window.orderBy(day)), 1)
+    days = known_days.select(day, opening.alias("_opening")).withColumn(
+        "_opening", F.explode(F.sequence(F.coalesce("_opening", day), F.col(day)))
+    )
+    known = lines.where(F.col(start).isNotNull()).withColumn("_from", F.greatest(F.col(start), first))
+    joined = known.join(F.broadcast(days), (F.col("_from") == F.col("_opening")) & (F.col(day) <= F.col(end)))
+    return joined.drop("_from", "_opening")

@@ -18,6 +18,8 @@ from carlead.operators import statistics as ST
 from carlead.operators.vehicles import catalog_price_join
 from carlead.sources.catalog import write_parquet
 
+IDENTIFIERS = ("reference", "vehicle_id", "owner_correlation_id")
+
 
 def with_text_features(rows: DataFrame) -> DataFrame:
     """Add postal prefix, motor type, option flags, warranty and age days, colour, adjective and language.
@@ -63,8 +65,13 @@ class FittedEncoders:
 
 
 def priced_features(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Row-wise features plus the latest catalogue version's list price."""
-    return catalog_price_join(with_text_features(rows), catalog)
+    """Row-wise features plus the latest catalogue version's list price.
+
+    All text but the identifiers is lower-cased first, on both sides, so that a
+    make written in two ways is one make to the price groups and encodings.
+    """
+    lowered = text.lowercase_strings(rows, keep=IDENTIFIERS)
+    return catalog_price_join(with_text_features(lowered), text.lowercase_strings(catalog, keep=["v_version_id"]))
 
 
 def fit_encoders(priced: DataFrame, target: str = "nb_ic") -> FittedEncoders:

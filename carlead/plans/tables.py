@@ -4,9 +4,9 @@ seller spend and, for training, their 45-day outcomes.
 Plan shape, chosen for large inputs:
 
 * each source is scanned once for the range: the three outcomes come from a
-  single counter scan tagged by kind; when the caller keeps reused inputs,
-  the cohort (used by the outcomes and the enrichment) and the calendar (used
-  by both seller branches) are persisted and computed once;
+  single counter scan tagged by kind; when the caller names a staging folder,
+  one scan of the snapshots gives the cohort and the calendar, and one scan of
+  the order lines serves packages and spend;
 * the outcomes are aggregated per listing right after the band join and reuse
   its partitioning on ``reference``;
 * package and spend are merged into one seller table first, so the cohort is
@@ -18,10 +18,10 @@ Plan shape, chosen for large inputs:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carlead import config
@@ -29,8 +29,9 @@ from carlead.operators import listings as L
 from carlead.operators import sellers as S
 from carlead.operators.temporal import horizon_join, latest_day_totals
 from carlead.operators.vehicles import vehicle_options
-from carlead.schemas import INFERENCE_COLUMNS, TRAINING_COLUMNS
-from carlead.sources.tables import Tables
+from carlead.schemas import COHORT_COLUMNS, INFERENCE_COLUMNS, TRAINING_COLUMNS
+from carlead.sources.catalog import write_parquet
+from carlead.sources.tables import Tables, date_partition_scan
 
 
 @dataclass(frozen=True)
@@ -57,71 +58,87 @@ def listing_outcomes(cohort: DataFrame, cleaned_counters: DataFrame, horizon_day
     )
 
 
-def _reused(df: DataFrame, kept: list[DataFrame] | None) -> DataFrame:
-    """Persist ``df`` when the caller keeps a list of reused inputs (and unpersists them after)."""
-    if kept is None:
-        return df
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.append(df)
-    return df
+def cohort_and_calendar(
+    tables: Tables, params: BuildParameters, columns: Sequence[str], staging: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """New listings with the given columns, and the distinct snapshot days.
+
+    With ``staging``, the listings are written there and the days are gathered
+    during that write: one scan serves both. The number of days is bounded by
+    the date range.
+    """
+    snapshots = tables.listing_snapshots
+    if staging is None:
+        cohort = L.listing_cohort(snapshots, params.start, params.end, columns)
+        return cohort, L.snapshot_calendar(snapshots, params.start, params.end)
+    seen = Observation()
+    online = date_partition_scan(snapshots, params.start, params.end).where("f_status_online")
+    online = online.observe(seen, F.collect_set("date_snapshot").alias("days"))
+    cohort = write_parquet(L.listing_cohort(online, params.start, params.end, columns), f"{staging}/cohort")
+    days = [(day,) for day in seen.get["days"]]
+    return cohort, snapshots.sparkSession.createDataFrame(days, "date_snapshot date")
 
 
 def seller_tables(
-    tables: Tables, params: BuildParameters, kept: list[DataFrame] | None = None
+    tables: Tables, params: BuildParameters, calendar: DataFrame, staging: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(first-day package tiers, first-day spend) of every seller, from one calendar.
 
-    With ``kept``, the calendar (one row per day) is persisted, so both
-    branches share one scan of the snapshots for it.
+    With ``staging``, the order lines on their first active day are written there
+    once for both.
     """
-    calendar = _reused(L.snapshot_calendar(tables.listing_snapshots, params.start, params.end), kept)
     lines = S.product_lookup(tables.subscriptions, tables.products)
-    all_lines = S.valid_subscriptions(lines, params.site, config.ALL_FAMILIES)
-    all_days = S.subscription_active_days(all_lines, calendar)
-    packages = S.seller_package(S.tiers_of_days(all_days, config.PACK_FAMILIES))
-    spend = S.seller_spend(S.daily_spend(all_days))
-    return packages, spend
+    valid = S.valid_subscriptions(lines, params.site, config.ALL_FAMILIES)
+    first_days = S.subscription_first_days(valid, calendar)
+    if staging is not None:
+        first_days = write_parquet(first_days, f"{staging}/order_lines")
+    packages = S.seller_package(S.tiers_of_days(first_days, config.PACK_FAMILIES))
+    return packages, S.seller_spend(S.daily_spend(first_days))
 
 
-def _enrich(cohort: DataFrame, tables: Tables, params: BuildParameters, kept: list[DataFrame] | None) -> DataFrame:
+def _enrich(
+    cohort: DataFrame, calendar: DataFrame, tables: Tables, params: BuildParameters, staging: str | None
+) -> DataFrame:
     options = vehicle_options(tables.vehicles)
-    packages, spend = seller_tables(tables, params, kept)
-    profile = S.seller_profile(packages, spend)
+    profile = S.seller_profile(*seller_tables(tables, params, calendar, staging))
     with_options = cohort.join(options, "vehicle_id", "left")
     return with_options.join(profile, S.seller_match_key() == profile["ccl_numero"], "left").drop("ccl_numero")
 
 
 def training_table(
-    tables: Tables, params: BuildParameters = BuildParameters(), kept: list[DataFrame] | None = None
+    tables: Tables,
+    params: BuildParameters = BuildParameters(),
+    staging: str | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The 66-column training table: 54 cohort columns plus options, package, spend and outcomes.
 
-    With ``kept`` (a list the caller unpersists once the table is written),
-    the new-listing cohort, a small slice of the snapshots used by both the
-    outcomes and the enrichment, and the calendar are persisted, so the
-    snapshot table is scanned once for each instead of once per use.
+    ``staging`` names a new shared folder for the inputs that are used twice, so
+    each source is read once. ``extra`` adds further snapshot columns at the end.
     """
-    cohort = _reused(L.listing_cohort(tables.listing_snapshots, params.start, params.end), kept)
+    cohort, calendar = cohort_and_calendar(tables, params, [*COHORT_COLUMNS, *extra], staging)
     cleaned = L.clean_counters(tables.event_counters, params.start, params.end)
     outcomes = listing_outcomes(cohort, cleaned, params.horizon_days)
-    enriched = _enrich(cohort, tables, params, kept).join(outcomes, "reference", "left")
-    return enriched.select(*TRAINING_COLUMNS)
+    enriched = _enrich(cohort, calendar, tables, params, staging).join(outcomes, "reference", "left")
+    return enriched.select(*TRAINING_COLUMNS, *extra)
 
 
 def inference_table(
-    tables: Tables, params: BuildParameters = BuildParameters(), kept: list[DataFrame] | None = None
+    tables: Tables,
+    params: BuildParameters = BuildParameters(),
+    staging: str | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The 63-column scoring table: the training table without outcomes; reads no counters."""
-    cohort = L.listing_cohort(tables.listing_snapshots, params.start, params.end)
-    return _enrich(cohort, tables, params, kept).select(*INFERENCE_COLUMNS)
+    cohort, calendar = cohort_and_calendar(tables, params, [*COHORT_COLUMNS, *extra], staging)
+    return _enrich(cohort, calendar, tables, params, staging).select(*INFERENCE_COLUMNS, *extra)
 
 
 def one_row_per_listing(training: DataFrame) -> DataFrame:
     """One deterministic row per (reference, date_snapshot) of the training table.
 
     Rows of a key differ only in option records and package tiers; the kept
-    row is the greatest by all columns, so reruns keep the same one. The
-    choice is a map-side-combined ``max`` over a struct, not a sort.
+    row is the greatest by all columns, so reruns keep the same one.
     """
     key = ["reference", "date_snapshot"]
     rest = [c for c in training.columns if c not in key]

@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Drop ``name`` if it exists, then create it from ``df`` at the new ``location``; returns the table.
+def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Write ``df`` to the new ``location``, then let ``name`` stand for it; returns the table.
 
-    The table is external, so dropping it removes only the catalogue entry.
+    A failed write leaves the old table as it was, and ``df`` may read that table.
+    Tables are external, so dropping the old one removes only its catalogue entry.
     """
     spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("errorifexists").format("parquet").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
     return spark.table(name)
 
 

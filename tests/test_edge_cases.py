@@ -244,6 +244,28 @@ def test_quarantine_reasons(spark):
     assert valid.count() == 1
 
 
+def test_first_active_day_keeps_the_lines_of_each_first_day(spark):
+    from carlead.operators.temporal import active_interval_join, first_active_day
+
+    # The calendar has a gap from the 4th to the 8th.
+    calendar = spark.createDataFrame([(D(2024, 1, d),) for d in (2, 3, 9, 10)], "date_snapshot date")
+    spans = {
+        "before the calendar": (D(2023, 5, 1), D(2024, 1, 2)), "from a day": (D(2024, 1, 3), D(2024, 1, 30)),
+        "in the gap": (D(2024, 1, 4), D(2024, 1, 8)), "over the gap": (D(2024, 1, 5), D(2024, 1, 9)),
+        "after": (D(2024, 1, 11), D(2024, 2, 1)), "reversed": (D(2024, 1, 10), D(2024, 1, 2)),
+        "no start": (None, D(2024, 1, 9)), "no end": (D(2024, 1, 2), None),
+    }
+    lines = spark.createDataFrame(
+        [(name, *span) for name, span in spans.items()],
+        "line string, commande_date_de_debut date, commande_date_de_fin date",
+    )
+    every_day = active_interval_join(lines, calendar).groupBy("line").agg(F.min("date_snapshot").alias("day"))
+    found = {r.line: r.date_snapshot for r in first_active_day(lines, calendar).collect()}
+    assert found == {r.line: r.day for r in every_day.collect()}
+    assert found == {"before the calendar": D(2024, 1, 2), "from a day": D(2024, 1, 3), "over the gap": D(2024, 1, 9)}
+    assert first_active_day(lines, calendar.where("false")).count() == 0
+
+
 def test_tiers_of_days_equal_label_then_tiers(spark, sf001):
     from carlead.config import ALL_FAMILIES, PACK_FAMILIES
     from carlead.jobs.sellers import _active_days

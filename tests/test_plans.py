@@ -6,6 +6,9 @@ from __future__ import annotations
 import pytest
 
 from carlead.jobs import analytics, builds, features, listings, outcomes, sellers
+from carlead.operators.vehicles import LISTING_VERSION_KEY
+from carlead.plans.tables import training_table
+from carlead.sources.tables import Tables
 
 JOBS = [
     listings.listing_cohort,
@@ -55,6 +58,44 @@ def test_counter_outcome_reads_only_needed_columns(spark, sf0001):
     assert "IsNull(completion_quality)" in pushed
 
 
+FEATURE_COLUMNS_READ = {
+    features.postal_prefix: {"zip_code"},
+    features.motor_type: {"vehicle_motorization"},
+    features.warranty_days: {"constructor_warranty_end_date"},
+    features.vehicle_age_days: {"vehicle_first_circulation_date", "vehicle_year"},
+    features.extract_color: {"vehicle_external_color"},
+    features.split_color: {"vehicle_external_color"},
+    features.tag_language: {"vehicle_external_color"},
+    features.extract_adjectives: {"vehicle_external_color"},
+    features.catalog_price_join: set(LISTING_VERSION_KEY),
+    features.model_mean_price: set(LISTING_VERSION_KEY),
+    features.trim_median_price: {*LISTING_VERSION_KEY, "vehicle_trim_level"},
+    features.approx_trim_median_price: {*LISTING_VERSION_KEY, "vehicle_trim_level"},
+    features.trim_price_index: {*LISTING_VERSION_KEY, "vehicle_trim_level"},
+    features.price_position_by_model: {"vehicle_make", "vehicle_model", "vehicle_year", "price"},
+}
+COHORT_FILTER_COLUMNS = {"reference", "date_snapshot", "first_online_date", "f_status_online", "year", "month", "day"}
+
+
+@pytest.mark.parametrize("job", FEATURE_COLUMNS_READ, ids=lambda j: j.__name__)
+def test_feature_jobs_read_only_their_columns(spark, sf0001, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    scans = [line for line in _plan(job(spark, sf0001)).splitlines() if "listing_snapshots" in line]
+    assert scans
+    for scan in scans:
+        read = {field.split(":")[0] for field in scan.split("ReadSchema: struct<")[1].split(">")[0].split(",") if ":" in field}
+        assert read <= FEATURE_COLUMNS_READ[job] | COHORT_FILTER_COLUMNS
+
+
+def test_staged_training_table_reads_each_source_once(spark, sf0001, tmp_path):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = _plan(training_table(Tables(spark, sf0001), staging=str(tmp_path / "inputs")))
+    # The snapshots, order lines and products were read when their staged rows were written.
+    for source in ("listing_snapshots", "subscriptions", "products"):
+        assert f"{source}.parquet" not in plan
+    assert plan.count("event_counters.parquet") == plan.count("vehicles.parquet") == 1
+
+
 def test_latest_day_totals_add_no_shuffle_after_the_join(spark, sf0001):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     previous = {key: spark.conf.get(key) for key in settings}

@@ -68,6 +68,26 @@ def test_partition_ingest_day_by_day_with_reruns(spark, sf0001):
     _same(loaded, LJ.snapshot_range_scan(spark, sf0001))
 
 
+def test_reloading_an_emptied_day_removes_its_rows(spark, sf0001, tmp_path):
+    snapshots = Tables(spark, sf0001).listing_snapshots
+    first = LJ.snapshot_range_scan(spark, sf0001).select("year", "month", "day").first()
+    day = dt.date(int(first.year), int(first.month), int(first.day))
+    location = str(tmp_path / "t")
+    read = lambda: read_loaded_snapshots(spark, location, ddl(SNAPSHOT_FIELDS), SNAPSHOT_COLUMNS).count()
+    load_snapshot_day(snapshots, location, day)
+    assert read() > 0
+    load_snapshot_day(snapshots.where("false"), location, day)
+    assert read() == 0
+
+
+def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
+    from carlead.sources.catalog import replace_table
+
+    replace_table(spark.range(3), "replaced_from_itself", str(tmp_path / "a"))
+    again = replace_table(spark.table("replaced_from_itself").where("id > 0"), "replaced_from_itself", str(tmp_path / "b"))
+    assert sorted(r.id for r in again.collect()) == [1, 2]
+
+
 def test_table_replace_and_append_hold_one_cohort(spark, sf001):
     cohort = LJ.listing_cohort(spark, sf001)
     _same(SJ.table_replace(spark, sf001), cohort)
