@@ -89,6 +89,21 @@ def test_feature_table_has_every_training_row(spark, sf001):
     assert trims[0] > 0
 
 
+def test_feature_table_values(spark, sf0001):
+    features = FJ.feature_table_build(spark, sf0001)
+    ages = FJ.vehicle_age_days(spark, sf0001).withColumnRenamed("diff_circulation", "age")
+    joined = features.join(ages, KEY)
+    assert joined.count() == features.count() > 0
+    assert joined.where(~F.col("diff_circulation").eqNullSafe(F.col("age"))).count() == 0
+
+    # One mean per make however it is written.
+    training = BJ.training_table(spark, sf0001)
+    means = training.groupBy(F.lower("vehicle_make").alias("make")).agg(F.avg("nb_ic").alias("mean"))
+    expected = training.join(means, F.lower("vehicle_make") == F.col("make"), "left").select(*KEY, F.round("mean", 9))
+    got = features.select(*KEY, F.round("vehicle_make_encoded", 9))
+    assert sorted(map(str, got.collect())) == sorted(str(r).replace("round(mean, 9)", "round(vehicle_make_encoded, 9)") for r in expected.collect())
+
+
 def test_price_position_uses_a_group_median(spark, sf001):
     got = FJ.price_position_by_model(spark, sf001).toPandas()
     listings = FJ.distinct_cohort(spark, sf001).toPandas()
