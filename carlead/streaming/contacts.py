@@ -37,9 +37,9 @@ def _fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     for chunk in chunks:
         if chunk.empty:
             continue
-        per_day = chunk.groupby("event_day")["toto"].sum()
-        day = int(per_day.index.max())
-        day_total = int(per_day.loc[day])
+        days = chunk["event_day"].to_numpy()
+        day = int(days.max())
+        day_total = int(chunk["toto"].to_numpy()[days == day].sum())
         if last_day is None or day > last_day:
             last_day, total = day, day_total
         elif day == last_day:
