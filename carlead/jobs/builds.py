@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carlead.jobs.sqlparts import (
@@ -54,6 +56,12 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.training_table(Tables(spark, data_dir), staging=staging, extra=[CIRCULATION_DATE])
 
 
+def single_training_rows(spark: SparkSession, data_dir: str, extra: Sequence[str] = (CIRCULATION_DATE,)) -> DataFrame:
+    """The training table with one row per listing snapshot, from inputs staged in the working folder."""
+    staging = run_folder(spark, "training_inputs")
+    return T.training_table(Tables(spark, data_dir), staging=staging, extra=extra, single=True)
+
+
 def inference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inference table with the date of first circulation, from inputs staged in the working folder."""
     staging = run_folder(spark, "inference_inputs")
@@ -79,8 +87,9 @@ def inference_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table_one_row_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table reduced to one deterministic row per listing snapshot."""
-    reduced = T.one_row_per_listing(training_table(spark, data_dir))
-    written = replace_table(reduced, "training_table_by_listing", run_folder(spark, "tables/training_table_by_listing"))
+    written = replace_table(
+        single_training_rows(spark, data_dir, extra=[]), "training_table_by_listing", run_folder(spark, "tables/training_table_by_listing")
+    )
     return written.select(*TRAINING_SHOWN)
 
 

@@ -96,11 +96,24 @@ def seller_tables(
     return packages, S.seller_spend(S.daily_spend(first_days))
 
 
+def _greatest_row(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key: the greatest by all other columns, in their order."""
+    rest = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.max(F.struct(*rest)).alias("_row")).select(key, *[f"_row.{c}" for c in rest])
+
+
 def _enrich(
-    cohort: DataFrame, calendar: DataFrame, tables: Tables, params: BuildParameters, staging: str | None
+    cohort: DataFrame,
+    calendar: DataFrame,
+    tables: Tables,
+    params: BuildParameters,
+    staging: str | None,
+    single: bool = False,
 ) -> DataFrame:
     options = vehicle_options(tables.vehicles)
     profile = S.seller_profile(*seller_tables(tables, params, calendar, staging))
+    if single:
+        cohort, options, profile = cohort.distinct(), _greatest_row(options, "vehicle_id"), _greatest_row(profile, "ccl_numero")
     with_options = cohort.join(options, "vehicle_id", "left")
     return with_options.join(profile, S.seller_match_key() == profile["ccl_numero"], "left").drop("ccl_numero")
 
@@ -110,16 +123,22 @@ def training_table(
     params: BuildParameters = BuildParameters(),
     staging: str | None = None,
     extra: Sequence[str] = (),
+    single: bool = False,
 ) -> DataFrame:
     """The 66-column training table: 54 cohort columns plus options, package, spend and outcomes.
 
     ``staging`` names a new shared folder for the inputs that are used twice, so
     each source is read once. ``extra`` adds further snapshot columns at the end.
+
+    A listing snapshot has several rows if its vehicle has several option records or
+    its seller several package tiers. With ``single`` it has one: the greatest record
+    and tier are chosen in their own small tables before the joins, so the wide
+    rows are never sorted to choose among them, and reruns choose alike.
     """
     cohort, calendar = cohort_and_calendar(tables, params, [*COHORT_COLUMNS, *extra], staging)
     cleaned = L.clean_counters(tables.event_counters, params.start, params.end)
     outcomes = listing_outcomes(cohort, cleaned, params.horizon_days)
-    enriched = _enrich(cohort, calendar, tables, params, staging).join(outcomes, "reference", "left")
+    enriched = _enrich(cohort, calendar, tables, params, staging, single).join(outcomes, "reference", "left")
     return enriched.select(*TRAINING_COLUMNS, *extra)
 
 
@@ -132,15 +151,3 @@ def inference_table(
     """The 63-column scoring table: the training table without outcomes; reads no counters."""
     cohort, calendar = cohort_and_calendar(tables, params, [*COHORT_COLUMNS, *extra], staging)
     return _enrich(cohort, calendar, tables, params, staging).select(*INFERENCE_COLUMNS, *extra)
-
-
-def one_row_per_listing(training: DataFrame) -> DataFrame:
-    """One deterministic row per (reference, date_snapshot) of the training table.
-
-    Rows of a key differ only in option records and package tiers; the kept
-    row is the greatest by all columns, so reruns keep the same one.
-    """
-    key = ["reference", "date_snapshot"]
-    rest = [c for c in training.columns if c not in key]
-    chosen = training.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_row"))
-    return chosen.select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*training.columns)

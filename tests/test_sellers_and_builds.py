@@ -46,8 +46,8 @@ def test_one_row_per_listing_is_a_training_row_and_stable(spark, sf001):
     assert full.count() == training.select("reference", "date_snapshot").distinct().count()
     assert full.groupBy("reference", "date_snapshot").count().where(F.col("count") > 1).count() == 0
     assert full.exceptAll(training).count() == 0
-    again = BJ.training_table(spark, sf001)
-    from carlead.plans.tables import one_row_per_listing
-
-    assert one_row_per_listing(again).exceptAll(full).count() == 0
+    rest = [c for c in training.columns if c not in ("reference", "date_snapshot")]
+    greatest = training.groupBy("reference", "date_snapshot").agg(F.max(F.struct(*rest)).alias("_row"))
+    greatest = greatest.select("reference", "date_snapshot", "_row.*").select(*training.columns)
+    assert greatest.exceptAll(full).count() == 0
     assert reduced.count() == full.count()
