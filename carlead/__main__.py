@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from carlead.jobs import analytics, builds, features, listings, modeling, outcomes, sellers, storage, streams
+from carlead.jobs import analytics, builds, features, listings, modeling, outcomes, reviews, sellers, storage, streams
 from carlead.session import build_session
 
-MODULES = (listings, outcomes, sellers, builds, features, analytics, storage, streams, modeling)
+MODULES = (listings, outcomes, sellers, builds, features, analytics, reviews, storage, streams, modeling)
 
 
 def available_jobs() -> dict:
