@@ -30,6 +30,11 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return columns, cursor.fetchall()
 
 
+def _rounded(value: float) -> float:
+    """Six decimals; the small shift keeps sums that differ in their last bit on one side of a half."""
+    return round(value + 1e-9, 6)
+
+
 def _norm(value):
     if value is None:
         return ("null",)
@@ -38,11 +43,11 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("num", round(value, 6))
+        return ("num", _rounded(value))
     if isinstance(value, decimal.Decimal):
-        return ("num", round(float(value), 6))
+        return ("num", _rounded(float(value)))
     if isinstance(value, int):
-        return ("num", float(value))
+        return ("num", _rounded(float(value)))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
