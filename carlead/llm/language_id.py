@@ -88,8 +88,9 @@ def fit_language_model(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(seed), id_col, text_col).alias("draw")
     ).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    nothing = LanguageModel([], np.zeros((0, PLACES), np.float32), np.zeros((1, 0), np.float32))
     if not sizes:
-        return LanguageModel([], np.zeros((0, PLACES), np.float32), np.zeros((1, 0), np.float32))
+        return nothing
     share = {lang: min(1.0, sample_rows / len(sizes) / n) for lang, n in sizes.items()}
     shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
     drawn = F.pmod("draw", F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)
@@ -100,6 +101,8 @@ def fit_language_model(
         return pd.Series([None if g is None else np.packbits(g).tobytes() for g in grams], dtype=object)
 
     sample = rows.where(drawn).select("lang", packed("text").alias("grams")).where("grams IS NOT NULL").toPandas()
+    if sample.empty:
+        return nothing
     sample = sample.sort_values(["lang", "grams"]).reset_index(drop=True)
     languages = sorted(set(sample["lang"]))
     bits = np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1)

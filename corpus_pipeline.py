@@ -21,9 +21,13 @@ from carlead.llm.source_mixing import mix_sources
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language and reject documents without any text in a language."""
-    found = with_language(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Set ``lang`` to the predicted language and reject documents without a letter.
+
+    Where no language could be learned, ``lang`` stays as it is.
+    """
+    known = F.col("lang_pred") != UNDETERMINED
+    found = with_language(docs, fit_language_model(docs)).where(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.when(known, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

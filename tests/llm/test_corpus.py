@@ -16,6 +16,7 @@ from carlead.llm.language_id import fit_language_model, with_language
 from carlead.llm.simhash_dedup import near_duplicate_groups, near_groups, simhash
 from carlead.llm.source_mixing import mix_sources
 from carlead.llm.warc import read_warc, write_warc
+from corpus_pipeline import identify_language
 
 
 def plain_groups(prints: list[int], max_bits: int) -> list[int]:
@@ -115,3 +116,10 @@ def test_languages_are_learned(spark, odd_docs, no_docs):
     odd = with_language(odd_docs, fit_language_model(docs)).collect()
     assert {r.doc_id for r in odd if r.lang_pred == "und"} == {4, 5, 6}
     assert {r.lang_pred for r in with_language(odd_docs, fit_language_model(no_docs)).collect()} == {"und"}
+
+
+@pytest.mark.parametrize("labelled", ["", "12 + 30 = 42"])
+def test_documents_stay_when_no_language_can_be_learned(spark, labelled):
+    rows = [(1, "some words", None), (2, "été", None), (3, None, None), (4, "12 34", None), (5, labelled, "en" if labelled else None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, identify_language(spark, docs, "").collect())) == [(1, "some words", None), (2, "été", None)]
