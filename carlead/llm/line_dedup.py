@@ -25,11 +25,15 @@ from carlead.llm.common import ASCII_SPACE, broadcast_if_small, stage
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """Lines with a word, trimmed of ASCII white space: doc_id, line_no (from 0), line and a 128-bit digest."""
+    """Lines with a word, trimmed of ASCII white space: place, line and a 128-bit digest.
+
+    A place is the document, by its id and a hash of its text, and the number of the line (from 0).
+    """
     line = F.btrim("line", F.lit(ASCII_SPACE))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line_no")
     return (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-        .select("doc_id", "line_no", line.alias("line"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+        .select(place.alias("place"), line.alias("line"))
         .where(F.length("line") > 0)
         .withColumn("digest", F.struct(F.xxhash64("line").alias("x"), F.xxhash64(F.lit(1), "line").alias("y")))
     )
@@ -92,10 +96,10 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
     shared = broadcast_if_small(stage(shared_keys(halves, "key"), "line_dedup"))
     candidates = broadcast_if_small(stage(halves.join(shared, "key", "left_semi").select("x").distinct(), "line_dedup"))
     texts = (
-        long_lines.select("doc_id", "line_no", "line", "digest.x", "digest.y")
+        long_lines.select("place", "line", "digest.x", "digest.y")
         .join(candidates, "x", "left_semi")
         .join(contents.select("x", "y", "first"), ["x", "y"])
-        .where(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.line_no") == F.col("line_no")))
+        .where("first = place")
         .select("x", "y", "first", "line")
         .distinct()
     )
@@ -139,17 +143,17 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
 
 
 def copied_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """Lines to remove: ``doc_id`` and ``removed``, the sorted numbers of its lines (from 0).
+    """Lines to remove: ``doc_id``, ``text_hash`` and ``removed``, the sorted numbers of its lines (from 0).
 
     ``docs`` has ``doc_id`` and ``text``. A line goes if an equal one, or one within
     one edit, stands earlier in the corpus: in a document with a smaller id or
     higher up in the same one. Lines under ``min_chars`` characters must be equal,
     since one character may be all their meaning. Lines without a word stay.
-    Rows with equal ids count as one document, those without an id as the last one.
+    Rows with equal ids and equal texts count as one document. Different texts with
+    one id follow each other by their hashes, and those without an id come last.
     """
     lines = split_lines(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("line_no"))
-    places = stage(lines.select("digest.x", "digest.y", place.alias("place")), "line_dedup")
+    places = stage(lines.select("digest.x", "digest.y", "place"), "line_dedup")
     contents = stage(places.groupBy("x", "y").agg(F.min("place").alias("first"), F.max("place").alias("last")), "line_dedup")
     near = stage(near_copies(lines, contents, min_chars), "line_dedup")
     repeated = (
@@ -160,7 +164,7 @@ def copied_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     return (
         places.join(repeated, ["x", "y"])
         .where(~F.col("place").eqNullSafe(F.col("stays")))
-        .groupBy(F.col("place.doc_id").alias("doc_id"))
+        .groupBy(F.col("place.doc_id").alias("doc_id"), F.col("place.text_hash").alias("text_hash"))
         .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
     )
 
@@ -172,9 +176,10 @@ def drop_copied_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     NULL. See ``copied_lines`` for what counts as a copy.
     """
     found = copied_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), min_chars)
-    found = broadcast_if_small(stage(found, "line_dedup").withColumnRenamed("doc_id", "_of"))
+    found = broadcast_if_small(stage(found, "line_dedup").withColumnsRenamed({"doc_id": "_of", "text_hash": "_text_hash"}))
+    same = F.col(id_col).eqNullSafe(F.col("_of")) & (F.xxhash64(text_col) == F.col("_text_hash"))
     lines = F.when(F.col("removed").isNotNull(), F.split(F.col(text_col), "\n", -1))
-    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_of")), "left").withColumn("_lines", lines)
+    joined = docs.join(found, same, "left").withColumn("_lines", lines)
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed"))
     text = F.array_join(F.transform(stay, lambda i: F.get(F.col("_lines"), i)), "\n")
     return joined.select(

@@ -89,6 +89,14 @@ def test_line_dedup_keeps_rows_and_columns_of_odd_tables(odd_docs, no_docs):
     assert drop_copied_lines(no_docs).count() == 0
 
 
+def test_rows_with_one_id_lose_only_their_own_copied_lines(spark):
+    copied = "this line stands in two documents"
+    rows = [(1, copied)] + [(i, f"{text} begins\n{end}") for i in (None, 7) for text, end in ((f"first {i}", copied), (f"second {i}", f"unique {i}"))]
+    got = drop_copied_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [copied, "first 7 begins", "first None begins", "second 7 begins\nunique 7", "second None begins\nunique None"]
+    assert sorted(r.text for r in got.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("length", [5, 20])
 def test_repeated_strings_match_a_plain_search(odd_docs, no_docs, length):
     texts = [(r.doc_id, (r.text or "").encode()) for r in odd_docs.collect()]
