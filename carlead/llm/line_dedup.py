@@ -1,6 +1,6 @@
-"""Remove lines that repeat an earlier line, exactly or but for one character.
+"""Remove lines that repeat an earlier line, exactly or but for one character or a few words.
 
-Lines are compared by a deletion neighbourhood: two lines within one edit are
+Characters are compared by a deletion neighbourhood: two lines within one edit are
 equal after one character is deleted from one or both at the right place. Writing
 out every such variant of every line would multiply the corpus by the length of
 its lines, so the neighbourhood is narrowed in three steps, none of which loses a
@@ -14,6 +14,9 @@ pair:
 Each step is a grouped minimum and maximum over hashed keys, so a very common key
 costs one row per task, and pairs are never written out: every member of a group
 is held against the earliest line of the group, and the edit distance is verified.
+
+Words are compared likewise, by leaving out one run of words (see ``word_cuts``):
+lines that are equal without it are copies, so a group needs no further test.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from pyspark.sql import functions as F
 
 from carlead.llm.common import ASCII_SPACE, broadcast_if_small, stage
 
+# Lines with fewer words are compared by characters alone.
+MIN_WORDS = 5
+
 
 def split_lines(docs: DataFrame) -> DataFrame:
     """Lines with a word, trimmed of ASCII white space: place, line and a 128-bit digest.
@@ -80,19 +86,84 @@ def blocks() -> Column:
     )
 
 
+def power_below(number: Column) -> Column:
+    """The largest power of two up to a number, at least 1."""
+    return F.pow(F.lit(2), F.floor(F.log2(F.greatest(number, F.lit(1))))).cast("int")
+
+
+def word_count(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+
+
+def first_words(line: Column, count: Column) -> Column:
+    """The first words of a line, or the last ones for a negative count."""
+    return F.call_function("substring_index", line, F.lit(" "), count)
+
+
+def most_changed(words: Column) -> Column:
+    """How many words in a row may differ in a line of so many words: an eighth, at least one."""
+    return F.greatest(F.floor(words / 8), F.lit(1)).cast("int")
+
+
+def word_half_keys(line: Column, words: Column) -> Column:
+    """Hashes of the first and last words of a line; lines alike but for one run of words share one."""
+    keys = []
+    for count in (words, words - most_changed(words)):
+        half = power_below((count - most_changed(count)) / 2)
+        keys += [F.xxhash64(F.lit(name), half, first_words(line, half * sign)) for name, sign in (("first words", 1), ("last words", -1))]
+    return F.array(*keys)
+
+
+def word_cuts() -> Column:
+    """Every way to leave out one run of words of a line: two hashes of the words before and behind it.
+
+    Reads the columns ``line`` and ``words``. In long lines, runs begin and end at
+    multiples of a step (counted from the line's start and end), at most a quarter of
+    the longest run, so the number of ways does not grow with the square of the length.
+    """
+    words = F.col("words")
+    longest = most_changed(words)
+    step = power_below(longest / 4)
+
+    def tails(start: Column) -> Column:
+        most = F.floor((words - start) / step).cast("int")
+        least = F.ceil(F.greatest(words - start - longest, F.lit(0)) / step).cast("int")
+        ends = F.when(least <= most, F.sequence(least, F.greatest(least, most)))
+        return F.transform(F.coalesce(ends, F.array().cast("array<int>")), lambda end: cut(start, end * step))
+
+    def cut(start: Column, tail: Column) -> Column:
+        rest = (start, tail, first_words(F.col("line"), start), first_words(F.col("line"), -tail))
+        return F.struct(F.xxhash64(*rest).alias("a"), F.xxhash64(F.lit(1), *rest).alias("b"))
+
+    starts = F.sequence(F.lit(0), F.floor(words / step).cast("int"))
+    return F.flatten(F.transform(starts, lambda start: tails(start * step)))
+
+
 def shared_keys(keyed: DataFrame, key: str) -> DataFrame:
     """Keys that at least two different lines have."""
     ends = keyed.groupBy(key).agg(F.min("x").alias("low"), F.max("x").alias("high"))
     return ends.where("low != high").select(key)
 
 
+def copies_but_for_words(texts: DataFrame) -> DataFrame:
+    """Digests (x, y) of lines that equal an earlier line but for one run of words."""
+    texts = texts.withColumn("words", word_count(F.col("line"))).where(F.col("words") >= MIN_WORDS)
+    cuts = texts.select("x", "y", "first", F.explode(word_cuts()).alias("cut"))
+    earliest = cuts.groupBy("cut").agg(F.min("first").alias("kept"), F.max("first").alias("last")).where("kept < last")
+    earliest = broadcast_if_small(stage(earliest.select("cut", "kept"), "line_dedup"))
+    return cuts.join(earliest, "cut").where("kept < first").select("x", "y").distinct()
+
+
 def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFrame:
-    """Digests (x, y) of lines within one edit of an earlier line.
+    """Digests (x, y) of lines within one edit, or one run of words, of an earlier line.
 
     ``contents`` has each digest with its earliest place (``first``).
     """
     long_lines = lines.where(F.length("line") >= min_chars)
-    halves = long_lines.select(F.col("digest.x").alias("x"), F.explode(half_keys(F.col("line"))).alias("key"))
+    words = word_count(F.col("line"))
+    word_keys = F.when(words >= MIN_WORDS, word_half_keys(F.col("line"), words)).otherwise(F.array().cast("array<bigint>"))
+    keys = F.array_union(half_keys(F.col("line")), word_keys)
+    halves = long_lines.select(F.col("digest.x").alias("x"), F.explode(keys).alias("key"))
     shared = broadcast_if_small(stage(shared_keys(halves, "key"), "line_dedup"))
     candidates = broadcast_if_small(stage(halves.join(shared, "key", "left_semi").select("x").distinct(), "line_dedup"))
     texts = (
@@ -138,6 +209,7 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
         .join(kept, "kept")
         .where(F.levenshtein("line", "kept_line", 1) == 1)
         .select("x", "y")
+        .union(copies_but_for_words(texts))
         .distinct()
     )
 
@@ -145,10 +217,11 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
 def copied_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """Lines to remove: ``doc_id``, ``text_hash`` and ``removed``, the sorted numbers of its lines (from 0).
 
-    ``docs`` has ``doc_id`` and ``text``. A line goes if an equal one, or one within
-    one edit, stands earlier in the corpus: in a document with a smaller id or
-    higher up in the same one. Lines under ``min_chars`` characters must be equal,
-    since one character may be all their meaning. Lines without a word stay.
+    ``docs`` has ``doc_id`` and ``text``. A line goes if an equal one, or a near copy,
+    stands earlier in the corpus: in a document with a smaller id or higher up in the
+    same one. Near copies differ by one character, or by one run of up to an eighth of
+    their words (one word in lines of 5 to 15). Lines under ``min_chars`` characters
+    must be equal, since one character may be all their meaning. Lines without a word stay.
     Rows with equal ids and equal texts count as one document. Different texts with
     one id follow each other by their hashes, and those without an id come last.
     """

@@ -55,13 +55,24 @@ def within_one_edit(a: str, b: str) -> bool:
     return a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
 
+def alike_but_for_words(a: str, b: str) -> bool:
+    """One run of words differs, of at most an eighth of each line; exact below 64 words."""
+    a, b = a.split(" "), b.split(" ")
+    short = min(len(a), len(b))
+    start = next((i for i in range(short) if a[i] != b[i]), short)
+    end = next((i for i in range(short - start) if a[-1 - i] != b[-1 - i]), short - start)
+    return short >= 5 and all(len(x) - start - end <= max(1, len(x) // 8) for x in (a, b))
+
+
 def plain_line_dedup(rows: list[tuple], min_chars: int) -> dict:
     seen, result = [], {}
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
             own = line.strip(SPACE)
-            near = len(own) >= min_chars and any(len(s) >= min_chars and within_one_edit(own, s) for s in seen)
+            near = len(own) >= min_chars and any(
+                len(s) >= min_chars and (within_one_edit(own, s) or alike_but_for_words(own, s)) for s in seen
+            )
             if not own or (own not in seen and not near):
                 kept.append(line)
             if own:
@@ -78,6 +89,21 @@ def test_copied_lines_match_a_plain_search(spark):
     assert got == plain_line_dedup(rows, 20)
 
 
+def test_lines_with_a_few_other_words_are_copies(spark):
+    words = [f"word{i}" for i in range(40)]
+    edit = lambda n, at, gone, *new: " ".join([*words[:at], *new, *words[at + gone : n]])
+    lines = [edit(n, 0, 0) for n in (4, 6, 17, 40)]
+    lines += [edit(4, 1, 1, "x"), edit(6, 0, 1, "other"), edit(6, 5, 1), edit(6, 2, 2, "two", "others"), edit(17, 8, 2, "a", "b"), edit(17, 8, 3, "d", "e", "f")]
+    lines += [edit(40, 20, 0, "five", "more", "words", "come", "here"), edit(40, 20, 0, "six", "others", "stand", "right", "between", "them"), edit(40, 35, 5), edit(40, 3, 1, "far").replace("word30", "apart")]
+    rows = list(enumerate(lines))
+    got = {r.doc_id: r.text for r in drop_copied_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == plain_line_dedup(rows, 20)
+    assert [i for i in got if i > 3 and not got[i]] == [5, 6, 8, 10, 12]
+    long = [" ".join(f"w{i}" if not 300 <= i < 300 + n else f"x{i}" for i in range(1000)) for n in (0, 90, 130)]
+    got = {r.doc_id: r.text for r in drop_copied_lines(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")).collect()}
+    assert got == {0: long[0], 1: "", 2: long[2]}
+
+
 def test_line_dedup_keeps_rows_and_columns_of_odd_tables(odd_docs, no_docs):
     result = drop_copied_lines(odd_docs)
     assert result.columns == [*odd_docs.columns, "n_lines_removed"]
