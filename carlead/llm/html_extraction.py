@@ -6,7 +6,8 @@ path, multiplied, and paths far below the page's best one are dropped. Article t
 has long, punctuated blocks; menus, footers and link lists have many short ones.
 
 Elements that say what they are (navigation, forms, adverts, reader comments) are
-left out first, and an article or main element counts as one section.
+left out first, unless they hold the article itself, and an article or main element
+counts as one section.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import html
 import re
 from collections import defaultdict
 from functools import lru_cache
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -36,9 +38,10 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-SECTIONS = {"article", "main", "section", "div", "td", "body", "html", "blockquote", "ul", "ol", "table"}
+SECTIONS = {"article", "main", "section", "div", "body", "html"}
+GROUPS = {"td", "blockquote", "ul", "ol", "table"}
 DROPPED = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas"}
-# Words of class, id and role names that mark an element as no part of the article.
+# Class, id and role names that mark an element as no part of the article.
 DROPPED_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -51,10 +54,50 @@ CLOSED_BY = {
 }
 
 
+class Block(NamedTuple):
+    """A piece of text, the paths and marked elements around it, and how many of its characters are links."""
+
+    text: str
+    path: str
+    section: str
+    group: str
+    article: int
+    marks: tuple[int, ...]
+    linked: int
+
+
 @lru_cache(maxsize=10_000)
-def _names(attributes: str) -> frozenset[str]:
-    found = " ".join("".join(groups) for groups in NAMES.findall(attributes))
-    return frozenset(re.findall("[a-z]+", found.lower()))
+def _names(attributes: str) -> tuple[frozenset[str], frozenset[str]]:
+    """Class, id and role names of an element, whole and as single words."""
+    found = " ".join("".join(groups) for groups in NAMES.findall(attributes)).lower()
+    return frozenset(found.split()), frozenset(re.findall("[a-z]+", found))
+
+
+def _without_marked(blocks: list[Block], marked_articles: dict[int, tuple[int, ...]]) -> list[Block]:
+    """Leave out marked elements, but for those with most of the article's punctuated text.
+
+    The article is the longest article or main element. One inside a marked element
+    counts if no other exists and it is longer than the text beside it, as far as no
+    further element marks that; otherwise the whole page counts as the article.
+    """
+    weights = [len(b.text) if PUNCTUATION.search(b.text) else 1 for b in blocks]
+    articles: dict[int, int] = defaultdict(int)
+    for block, weight in zip(blocks, weights):
+        if block.article:
+            articles[block.article] += weight
+    open_articles = articles.keys() - marked_articles.keys()
+    article = max(sorted(open_articles or articles), key=articles.__getitem__, default=0)
+    if article in marked_articles:
+        around = set(marked_articles[article])
+        if articles[article] <= sum(w for b, w in zip(blocks, weights) if not b.article and around.issuperset(b.marks)):
+            article = 0
+    total, inside = 0, defaultdict(int)
+    for block, weight in zip(blocks, weights):
+        if not article or block.article == article:
+            total += weight
+            for mark in block.marks:
+                inside[mark] += weight
+    return [b for b in blocks if all(2 * inside[mark] > total for mark in b.marks)]
 
 
 def page_blocks(page: str) -> list[tuple[str, str, str]]:
@@ -62,24 +105,26 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
 
     Menus, forms, scripts and other elements that are no article text are left out.
     """
-    # Open elements: tag, path, section path, whether inside an article, whether dropped.
-    stack = [("", "", "", False, False)]
-    blocks: list[tuple[str, str, str]] = []
+    # Open elements: tag, path, section path, list path, number of the article, marked elements around, whether in a link.
+    stack = [("", "", "", "", 0, (), False)]
+    blocks: list[Block] = []
     parts: list[str] = []
-    at_path = ("", "")
+    marked_articles: dict[int, tuple[int, ...]] = {}
+    at, linked, number = stack[0], 0, 0
 
     def end_block() -> None:
         if text := " ".join("".join(parts).split()):
-            blocks.append((text, *at_path))
+            blocks.append(Block(text, *at[1:6], linked))
         parts.clear()
 
     position = 0
     for token in [*TOKEN.finditer(page), None]:
         text = page[position : token.start() if token else len(page)]
-        if text and not stack[-1][4]:
+        if text:
             if not parts or not "".join(parts).strip():
-                at_path = stack[-1][1:3]
+                at, linked = stack[-1], 0
             parts.append(html.unescape(text) if "&" in text else text)
+            linked += len(parts[-1].strip()) if stack[-1][6] else 0
         if not token:
             break
         position = token.end()
@@ -105,18 +150,27 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
                     break
                 if stack[i][0] not in INLINE:
                     break
-        _, path, section, in_article, dropped = stack[-1]
-        names = _names(token[4]) if token[4] else frozenset()
-        path = f"{path}/{'.'.join((tag, *sorted(names)))}"
+        _, path, section, group, article, marks, in_link = stack[-1]
+        names, words = _names(token[4]) if token[4] else (frozenset(), frozenset())
+        path = f"{path}/{'.'.join((tag, *sorted(words)))}"
         core = tag in ("article", "main")
-        if not dropped and tag not in ("html", "body"):
-            dropped = tag in DROPPED or not names.isdisjoint(DROPPED_NAMES) and not (core and not in_article)
-            dropped = dropped or (tag == "header" or "header" in names) and not in_article and not core
-        if tag in SECTIONS and not in_article:
-            section = path
-        stack.append((tag, path, section, in_article or core, dropped))
+        number += 1
+        if tag not in ("html", "body"):
+            marked = tag in DROPPED or not names.isdisjoint(DROPPED_NAMES) and not (core and not article)
+            if marked or (tag == "header" or "header" in names) and not article and not core:
+                marks = (*marks, number)
+        if tag in SECTIONS and not article:
+            section, group = path, ""
+        elif tag in GROUPS and not article:
+            group = path
+        if core and not article:
+            article = number
+            if marks:
+                marked_articles[number] = marks
+        stack.append((tag, path, section, group, article, marks, in_link or tag == "a"))
     end_block()
-    return blocks
+    blocks = _without_marked(blocks, marked_articles)
+    return [(b.text, b.path, b.group or b.section) for b in blocks]
 
 
 def main_text(page: str | None, own_share: float = 0.2, threshold: float = 0.1) -> str:

@@ -99,7 +99,7 @@ def test_lines_with_a_few_other_words_are_copies(spark):
     got = {r.doc_id: r.text for r in drop_copied_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == plain_line_dedup(rows, 20)
     assert [i for i in got if i > 3 and not got[i]] == [5, 6, 8, 10, 12]
-    long = [" ".join(f"w{i}" if not 300 <= i < 300 + n else f"x{i}" for i in range(1000)) for n in (0, 90, 130)]
+    long = [" ".join(f"w{i}" if not 300 <= i < 300 + n else f"x{n}-{i}" for i in range(1000)) for n in (0, 90, 130)]
     got = {r.doc_id: r.text for r in drop_copied_lines(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")).collect()}
     assert got == {0: long[0], 1: "", 2: long[2]}
 
@@ -158,6 +158,14 @@ def test_main_text_keeps_the_article_and_drops_the_rest():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+def test_main_text_stays_in_wrappers_with_telling_names():
+    text = "The article itself, with a few sentences. Here is one; here is another."
+    side = "<div class='sidebar'><article>Read this, too.</article></div>"
+    for name in ("has-sidebar", "content-sidebar-wrap", "widget"):
+        for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+            assert main_text(f"<body><div class='{name}'>{inner}{side}</div><div class='menu'>Home</div>") == text
+
+
 def test_main_text_of_a_table(spark):
     rows = spark.createDataFrame([("<p>x</p>",), (None,), ("<p>x</p>",)], "html string")
     assert sorted(r[0] for r in rows.select(main_text_column(rows.html)).collect()) == ["", "x", "x"]
