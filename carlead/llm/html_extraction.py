@@ -2,7 +2,7 @@
 
 Text is grouped by its root-to-leaf tag path. Per path, text length and punctuation
 are taken per block; both ratios are smoothed with those of the section around the
-path, multiplied, and paths far below the page's best one are dropped. Article text
+path, multiplied, and paths far below the page's typical sentence are dropped. Article text
 has long, punctuated blocks; menus, footers and link lists have many short ones.
 
 Elements that say what they are (navigation, forms, adverts, reader comments) are
@@ -16,6 +16,7 @@ import html
 import re
 from collections import defaultdict
 from functools import lru_cache
+from statistics import median
 from typing import NamedTuple
 
 import pandas as pd
@@ -104,6 +105,8 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
     """Blocks of text in page order, each with its tag path and the path of its section.
 
     Menus, forms, scripts and other elements that are no article text are left out.
+    Lists, tables and quotes belong to the section around them, unless most of their
+    text is links.
     """
     # Open elements: tag, path, section path, list path, number of the article, marked elements around, whether in a link.
     stack = [("", "", "", "", 0, (), False)]
@@ -170,14 +173,17 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
         stack.append((tag, path, section, group, article, marks, in_link or tag == "a"))
     end_block()
     blocks = _without_marked(blocks, marked_articles)
-    return [(b.text, b.path, b.group or b.section) for b in blocks]
+    links: dict[str, int] = defaultdict(int)
+    for block in blocks:
+        links[block.group] += 2 * block.linked - len(block.text)
+    return [(b.text, b.path, b.group if b.group and links[b.group] > 0 else b.section) for b in blocks]
 
 
 def main_text(page: str | None, own_share: float = 0.2, threshold: float = 0.1) -> str:
     """Text of the article: its blocks in page order, joined by one space.
 
     ``own_share`` is the weight of a path's own ratios against its section's;
-    paths under ``threshold`` times the best path's score are dropped.
+    paths under ``threshold`` times the median score of punctuated blocks are dropped.
     """
     blocks = page_blocks(page or "")
     if any("/article" in section or "/main" in section for _, _, section in blocks):
@@ -197,7 +203,8 @@ def main_text(page: str | None, own_share: float = 0.2, threshold: float = 0.1)
         return length * (1 + points)
 
     scores = {(path, section): score(path, section) for _, path, section in blocks}
-    least = threshold * max(scores.values(), default=0)
+    typical = [scores[path, section] for text, path, section in blocks if PUNCTUATION.search(text)] or scores.values()
+    least = threshold * median(typical or [0])
     return " ".join(text for text, path, section in blocks if scores[path, section] >= least)
 
 

@@ -158,6 +158,16 @@ def test_main_text_keeps_the_article_and_drops_the_rest():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+def test_main_text_stays_beside_a_long_block_and_in_lists():
+    paragraph = "<p>" + "Some words of an ordinary paragraph, which ends here. " * 5 + "</p>"
+    for tag in ("pre", "blockquote"):
+        page = f"<body><ul><li><a>Home</a><li><a>News</a></ul><div>{paragraph * 19}<{tag}>{'Many more words, all in one block. ' * 300}</{tag}></div>"
+        text = main_text(page)
+        assert text.count("ordinary") == 95 and text.count("Many") == 300 and "Home" not in text
+    cells = "<ul><li>salt<li>flour</ul><table><tr><td>12 g<td>500 g</table>"
+    assert main_text(f"<body><div>{paragraph * 3}{cells}</div>").endswith("salt flour 12 g 500 g")
+
+
 def test_main_text_stays_in_wrappers_with_telling_names():
     text = "The article itself, with a few sentences. Here is one; here is another."
     side = "<div class='sidebar'><article>Read this, too.</article></div>"
