@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlead.llm.common import WORD, stage
+from carlead.llm.common import WORD, broadcast_if_small, stage
 
 # Random subsets of the lexicon: eight for each of these shares (one in so many terms).
 SUBSET_SHARES = (4, 16, 64, 256, 1024)
@@ -32,14 +32,19 @@ def term_hashes(text: Column) -> Column:
 
 
 def build_lexicon(texts: DataFrame, text_col: str = "text", min_share: float = 0.0005, max_share: float = 0.02) -> DataFrame:
-    """Terms that occur in between ``min_share`` and ``max_share`` of all texts.
+    """Terms that occur in between ``min_share`` and ``max_share`` of all different texts.
 
+    Equal texts count once together, so the terms of a text with many copies stay.
     Returns ``term`` (a hash) and ``subsets``, a bit for every part that the term
     belongs to. However large the corpus, there are at most (mean distinct words
     per text) / ``min_share`` such terms, so the lexicon is safe to broadcast.
     """
-    total = texts.count()
-    terms = texts.select(F.explode(term_hashes(F.col(text_col))).alias("term")).groupBy("term").count()
+    texts = texts.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    copies = stage(texts.groupBy("text_hash").agg(F.count("*").alias("copies")), "lexicon")
+    total = copies.count()
+    weighted = texts.join(broadcast_if_small(copies.where("copies > 1")), "text_hash", "left")
+    terms = weighted.select(F.explode(term_hashes(F.col("text"))).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    terms = terms.groupBy("term").agg(F.round(F.sum("weight")).alias("count"))
     band = terms.where(F.col("count").between(max(min_share * total, 1), max(max_share * total, 2)))
     subsets = F.lit(1).cast("long")
     for i in range(SUBSETS - 1):

@@ -80,6 +80,15 @@ def test_fingerprints_follow_the_shared_terms(spark, odd_docs, no_docs):
     assert build_lexicon(no_docs).count() == 0
 
 
+def test_terms_of_a_text_with_many_copies_stay_in_the_lexicon(spark):
+    words = [f"copied{i}" for i in range(100)]
+    texts = [" ".join(words)] * 150 + [" ".join(["changed", *words[1:]])] + [f"own{i} text{i}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = fingerprints(docs.where("doc_id IN (0, 150)"), build_lexicon(docs), ["doc_id"]).orderBy("doc_id").collect()
+    pair = spark.createDataFrame([(prints[0].parts, prints[1].parts)], "a array<int>, b array<int>")
+    assert pair.select(likeness(F.col("a"), F.col("b"))).first()[0] > 0.3
+
+
 def test_bpe_equals_the_tokenizers_library(odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
