@@ -38,7 +38,9 @@ def split_lines(docs: DataFrame) -> DataFrame:
     line = F.btrim("line", F.lit(ASCII_SPACE))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line_no")
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+        # Hashed first, so that no line carries or hashes its whole text.
+        docs.withColumn("text_hash", F.xxhash64("text"))
+        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
         .select(place.alias("place"), line.alias("line"))
         .where(F.length("line") > 0)
         .withColumn("digest", F.struct(F.xxhash64("line").alias("x"), F.xxhash64(F.lit(1), "line").alias("y")))
