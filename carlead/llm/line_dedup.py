@@ -161,8 +161,8 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
 
     ``contents`` has each digest with its earliest place (``first``).
     """
-    long_lines = lines.where(F.length("line") >= min_chars)
-    words = word_count(F.col("line"))
+    long_lines = lines.where(F.length("line") >= min_chars).withColumn("words", word_count(F.col("line")))
+    words = F.col("words")
     word_keys = F.when(words >= MIN_WORDS, word_half_keys(F.col("line"), words)).otherwise(F.array().cast("array<bigint>"))
     keys = F.array_union(half_keys(F.col("line")), word_keys)
     halves = long_lines.select(F.col("digest.x").alias("x"), F.explode(keys).alias("key"))
