@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carlead.llm import bpe
 from carlead.llm.common import limit_batches, read_table, stage
+from carlead.llm.hard_negatives import hard_negatives
 from carlead.llm.host_quality import judge_documents
 from carlead.llm.html_extraction import main_text_column
 from carlead.llm.language_id import fit_language_model, with_language
@@ -20,6 +21,8 @@ from carlead.llm.line_dedup import drop_copied_lines
 from carlead.llm.simhash_dedup import near_duplicate_groups
 from carlead.llm.source_mixing import mix_sources
 from carlead.llm.substring_dedup import drop_repeated_strings
+from carlead.llm.token_alignment import align_tokens, pair_counts, score_links
+from carlead.llm.url_filter import judge_urls
 from carlead.llm.warc import read_warc, write_warc
 from carlead.session import run_folder
 
@@ -116,3 +119,35 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary lie on each other in each document."""
+    limit_batches(spark)
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("n_a") > 0, F.sha2("token_groups", 256)).otherwise("")
+    aligned = stage(aligned.withColumn("groups_sha256", digest).drop("token_groups"), "token_alignment")
+    scores = score_links(aligned, stage(pair_counts(aligned), "token_alignment"), "doc_id").withColumnRenamed("doc_id", "_of")
+    zero_if_none = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return aligned.join(scores, F.col("doc_id") == F.col("_of"), "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", zero_if_none("n_best"), zero_if_none("count_sum"), "groups_sha256"
+    )
+
+
+# Hosts and paths whose URLs are blocked or allowed whatever the templates say.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules or by the template of its path on its host."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; the labels of every seventh are shifted by one, as wrong labels would be."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").withColumn("label", shifted)
+    return hard_negatives(rows, is_anchor=F.col("id") % 50 == 0)
