@@ -29,6 +29,7 @@ from carlead.llm.bpe import byte_characters, gather
 # How byte-level vocabularies part a text into words before merging.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIR_BASE = 1 << 32
+NO_TOKENS = np.zeros(0, np.uint32)
 
 ALIGNED = (
     "n_a long, n_b long, n_groups long, n_links long, token_groups string, pairs array<bigint>, times array<int>"
@@ -120,6 +121,8 @@ class Aligner:
     def __init__(self, a: ByteLevelTokens, b: PieceTokens):
         self.a, self.b = a, b
         self.lengths = [np.array([len(t) for t in side.spelled]) for side in (a, b)]
+        self.piece_bytes = np.frombuffer(b"".join(b.spelled), np.uint8)
+        self.piece_start = np.cumsum(self.lengths[1]) - self.lengths[1]
         # Every id as text with each mark that may follow it: first those of A, then those of B.
         written = [f"{i}{mark}".encode() for side in (a, b) for mark in (",", "|", ";", "") for i in side.ids]
         self.written_length = np.array([len(w) for w in written])
@@ -131,11 +134,24 @@ class Aligner:
 
         A byte-level vocabulary has every byte and its words leave nothing out, so only the other side is compared.
         """
-        found = self.a.encode(texts), self.b.encode(texts)
+        found_a, found_b = self.a.encode(texts), self.b.encode(texts)
+        whole = [(" " + text).encode() if text else b"" for text in texts]
         for i, text in enumerate(texts):
-            if not text or b"".join(map(self.b.spelled.__getitem__, found[1][i])) != (" " + text).encode():
-                found[0][i], found[1][i] = np.zeros(0, np.uint32), []
-        return found
+            if not text:
+                found_a[i], found_b[i] = NO_TOKENS, []
+        if not self._spells(found_b, whole):
+            for i in range(len(texts)):
+                if not self._spells(found_b[i : i + 1], whole[i : i + 1]):
+                    found_a[i], found_b[i] = NO_TOKENS, []
+        return found_a, found_b
+
+    def _spells(self, tokens: list[list[int]], whole: list[bytes]) -> bool:
+        """Whether the tokens of side B spell each of the byte strings."""
+        flat = np.fromiter(chain.from_iterable(tokens), np.int64)
+        length = self.lengths[1][flat]
+        stops = np.r_[0, length.cumsum()][np.cumsum([len(t) for t in tokens])]
+        same_size = np.array_equal(stops, np.cumsum([len(w) for w in whole]))
+        return same_size and gather(self.piece_bytes, self.piece_start[flat], length).tobytes() == b"".join(whole)
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns ``ALIGNED`` of a batch of texts."""
