@@ -240,15 +240,29 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("n_docs") == F.max("n_docs").over(same_a))
 
 
-def score_links(aligned: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+def frequent_from(counts: DataFrame, most_rows: int) -> int:
+    """The smallest power of two such that at most ``most_rows`` pairs are held by so many documents or more."""
+    sizes = counts.groupBy(F.floor(F.log2("n_docs")).cast("int").alias("power")).count().collect()
+    above = lambda power: sum(row["count"] for row in sizes if row["power"] >= power)
+    return 1 << next(power for power in range(64) if above(power) <= most_rows)
+
+
+def score_links(aligned: DataFrame, counts: DataFrame, key: str, most_broadcast: int = 500_000) -> DataFrame:
     """Per value of ``key``: ``n_best``, the links whose pair is the best of its A id, and ``count_sum``, all links' counts.
 
-    ``key`` must be unique; documents without links have no row. Spark broadcasts the
-    counts where their measured size allows and otherwise shuffles both sides by pair.
+    ``key`` must be unique; documents without links have no row. The pairs that most
+    documents hold, at most ``most_broadcast``, are looked up where the links lie. Only
+    links of rarer pairs are shuffled.
     """
     links = aligned.select(key, F.explode(F.arrays_zip("pairs", "times")).alias("link"))
     links = links.select(key, F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    return links.join(counts, "pair").groupBy(key).agg(
+    bar = frequent_from(counts, most_broadcast)
+    frequent = F.broadcast(counts.where(F.col("n_docs") >= bar))
+    counted = links.join(frequent, "pair")
+    if bar > 1:
+        rare = links.join(frequent, "pair", "left_anti").join(counts.where(F.col("n_docs") < bar), "pair")
+        counted = counted.unionByName(rare)
+    return counted.groupBy(key).agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"),
     )
