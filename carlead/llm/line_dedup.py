@@ -1,22 +1,21 @@
 """Remove lines that repeat an earlier line, exactly or but for one character or a few words.
 
-Characters are compared by a deletion neighbourhood: two lines within one edit are
-equal after one character is deleted from one or both at the right place. Writing
-out every such variant of every line would multiply the corpus by the length of
-its lines, so the neighbourhood is narrowed in three steps, none of which loses a
-pair:
-
-1. Lines within one edit share their first or their last half.
-2. Of those that do, they share the line without one block of about the square
-   root of its length.
-3. Only inside such shared blocks are single characters deleted.
-
-Each step is a grouped minimum and maximum over hashed keys, so a very common key
-costs one row per task, and pairs are never written out: every member of a group
-is held against the earliest line of the group, and the edit distance is verified.
-
-Words are compared likewise, by leaving out one run of words (see ``word_cuts``):
-lines that are equal without it are copies, so a group needs no further test.
+Near copies are found by a deletion neighbourhood: two lines that differ in one run of
+words are equal after that run is deleted from both, and so are the hashes of what is
+left. Writing out every variant of every line would multiply the corpus, so
+
+1. only lines that share their first or last words with another line are looked at
+   (two lines that differ in one run do);
+2. runs begin and end at multiples of a step in long lines, and a line's variants carry
+   nothing but a hash and the line's number in the order of the corpus.
+
+The smallest number of each variant is the line to keep; the words of both lines around
+the run are then compared themselves.
+
+Lines of few words are compared by single characters in the same way: halves first, then
+blocks of about the square root of a line's length, then one character deleted inside
+such a block. Every group of equal keys is one grouped minimum, so a very common key
+costs one row per task and pairs are never written out.
 """
 
 from __future__ import annotations
@@ -24,9 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlead.llm.common import ASCII_SPACE, broadcast_if_small, stage
+from carlead.llm.common import ASCII_SPACE, broadcast_if_small, numbered, stage
 
-# Lines with fewer words are compared by characters alone.
+# Lines with fewer words are compared by characters alone. Lines of just so many are compared in both ways.
 MIN_WORDS = 5
 
 
@@ -113,32 +112,45 @@ def word_half_keys(line: Column, words: Column) -> Column:
     for count in (words, words - most_changed(words)):
         half = power_below((count - most_changed(count)) / 2)
         keys += [F.xxhash64(F.lit(name), half, first_words(line, half * sign)) for name, sign in (("first words", 1), ("last words", -1))]
-    return F.array(*keys)
+    return F.array_distinct(F.array(*keys))
 
 
 def word_cuts() -> Column:
-    """Every way to leave out one run of words of a line: two hashes of the words before and behind it.
+    """Every way to leave out one run of words of a line: a hash of the words before and behind it, and ``wide``.
 
-    Reads the columns ``line`` and ``words``. In long lines, runs begin and end at
-    multiples of a step (counted from the line's start and end), at most a quarter of
-    the longest run, so the number of ways does not grow with the square of the length.
+    Reads the columns ``line`` and ``words``. Runs begin and end at multiples of a step,
+    counted from the line's start and end: at most a quarter of the longest run, with
+    some room, so that every run is covered. Lines whose step may differ from that of a
+    slightly shorter one are cut by both. Where one word may differ, it may also have
+    become two or the other way round: runs of two are ``wide`` then, and match no other wide one.
     """
-    words = F.col("words")
+    line, words = F.col("line"), F.col("words")
     longest = most_changed(words)
-    step = power_below(longest / 4)
 
-    def tails(start: Column) -> Column:
-        most = F.floor((words - start) / step).cast("int")
-        least = F.ceil(F.greatest(words - start - longest, F.lit(0)) / step).cast("int")
-        ends = F.when(least <= most, F.sequence(least, F.greatest(least, most)))
-        return F.transform(F.coalesce(ends, F.array().cast("array<int>")), lambda end: cut(start, end * step))
+    def cuts(step: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor(words / step).cast("int"))
+        hashes = lambda sign: F.transform(places, lambda i: F.xxhash64(first_words(line, i * step * sign)))
+        most = F.greatest(longest + 2 * step - 2, F.lit(2))
+
+        def behind(heads: Column, tails: Column, start: Column) -> Column:
+            last = F.floor((words - start * step) / step).cast("int")
+            first = F.ceil(F.greatest(words - start * step - most, F.lit(0)) / step).cast("int")
+            ends = F.when(first <= last, F.sequence(first, F.greatest(first, last)))
+            return F.transform(F.coalesce(ends, F.array().cast("array<int>")), lambda end: cut(heads, tails, start, end))
+
+        def cut(heads: Column, tails: Column, start: Column, end: Column) -> Column:
+            before, after = start * step, end * step
+            return F.struct(
+                F.xxhash64(before, after, F.get(heads, start), F.get(tails, end)).alias("rest"),
+                ((longest == 1) & (words - before - after > 1)).alias("wide"),
+            )
 
-    def cut(start: Column, tail: Column) -> Column:
-        rest = (start, tail, first_words(F.col("line"), start), first_words(F.col("line"), -tail))
-        return F.struct(F.xxhash64(*rest).alias("a"), F.xxhash64(F.lit(1), *rest).alias("b"))
+        # The hashes are made once for all cuts of the line.
+        made = F.array(F.struct(hashes(1).alias("heads"), hashes(-1).alias("tails")))
+        return F.flatten(F.flatten(F.transform(made, lambda m: F.transform(places, lambda s: behind(m["heads"], m["tails"], s)))))
 
-    starts = F.sequence(F.lit(0), F.floor(words / step).cast("int"))
-    return F.flatten(F.transform(starts, lambda start: tails(start * step)))
+    step, shorter = power_below(longest / 4), power_below(most_changed(words - longest) / 4)
+    return F.when(step == shorter, cuts(step)).otherwise(F.concat(cuts(step), cuts(shorter)))
 
 
 def shared_keys(keyed: DataFrame, key: str) -> DataFrame:
@@ -147,41 +159,44 @@ def shared_keys(keyed: DataFrame, key: str) -> DataFrame:
     return ends.where("low != high").select(key)
 
 
-def copies_but_for_words(texts: DataFrame) -> DataFrame:
-    """Digests (x, y) of lines that equal an earlier line but for one run of words."""
-    texts = texts.withColumn("words", word_count(F.col("line"))).where(F.col("words") >= MIN_WORDS)
-    cuts = texts.select("x", "y", "first", F.explode(word_cuts()).alias("cut"))
-    earliest = cuts.groupBy("cut").agg(F.min("first").alias("kept"), F.max("first").alias("last")).where("kept < last")
-    earliest = broadcast_if_small(stage(earliest.select("cut", "kept"), "line_dedup"))
-    return cuts.join(earliest, "cut").where("kept < first").select("x", "y").distinct()
+def differ_in_one_run(line: Column, other: Column) -> Column:
+    """Whether two different lines are alike before and behind one run of words that is short enough for both."""
+    sides = F.split(line, " "), F.split(other, " ")
+    sizes = [F.size(side) for side in sides]
+    shortest = F.least(*sizes)
 
+    def alike(a: Column, b: Column) -> Column:
+        differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+        return F.when(differs == 0, shortest).otherwise(differs - 1)
 
-def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFrame:
-    """Digests (x, y) of lines within one edit, or one run of words, of an earlier line.
+    before = alike(*sides)
+    same = before + F.least(alike(*(F.reverse(side) for side in sides)), shortest - before)
+    short_enough = [size - same <= most_changed(size) for size in sizes]
+    return (short_enough[0] & short_enough[1]) | ((F.greatest(*sizes) - same <= 2) & (shortest - same <= 1))
 
-    ``contents`` has each digest with its earliest place (``first``).
+
+def copies_but_for_words(texts: DataFrame) -> DataFrame:
+    """Numbers of the lines that equal an earlier one but for one run of words.
+
+    ``texts`` has ``line``, ``words`` and ``number``, which follows the order of the corpus.
     """
-    long_lines = lines.where(F.length("line") >= min_chars).withColumn("words", word_count(F.col("line")))
-    words = F.col("words")
-    word_keys = F.when(words >= MIN_WORDS, word_half_keys(F.col("line"), words)).otherwise(F.array().cast("array<bigint>"))
-    keys = F.array_union(half_keys(F.col("line")), word_keys)
-    halves = long_lines.select(F.col("digest.x").alias("x"), F.explode(keys).alias("key"))
-    shared = broadcast_if_small(stage(shared_keys(halves, "key"), "line_dedup"))
-    candidates = broadcast_if_small(stage(halves.join(shared, "key", "left_semi").select("x").distinct(), "line_dedup"))
-    texts = (
-        long_lines.select("place", "line", "digest.x", "digest.y")
-        .join(candidates, "x", "left_semi")
-        .join(contents.select("x", "y", "first"), ["x", "y"])
-        .where("first = place")
-        .select("x", "y", "first", "line")
-        .distinct()
-    )
+    cuts = texts.select("number", F.explode(word_cuts()).alias("cut")).select("number", "cut.*")
+    narrow = F.when(~F.col("wide"), F.col("number"))
+    earliest = cuts.groupBy("rest").agg(F.min("number").alias("any"), F.min(narrow).alias("narrow"), F.max("number").alias("last"))
+    earliest = broadcast_if_small(stage(earliest.where("any < last").drop("last"), "line_dedup"))
+    matched = cuts.join(earliest, "rest").withColumn("kept", F.when(F.col("wide"), F.col("narrow")).otherwise(F.col("any")))
+    pairs = matched.where("kept < number").select("number", "kept").distinct()
+    kept = texts.select(F.col("number").alias("kept"), F.col("line").alias("kept_line"))
+    pairs = pairs.join(texts.select("number", "line"), "number").join(kept, "kept")
+    return pairs.where(differ_in_one_run(F.col("line"), F.col("kept_line"))).select("number").distinct()
+
+
+def copies_but_for_a_character(texts: DataFrame) -> DataFrame:
+    """Numbers of the lines within one edit of an earlier one; ``texts`` as above."""
     length = F.length("line")
-    texts = texts.withColumns({"length": length, "step": block_step(length), "next_step": block_step(length + 1)})
-    texts = stage(texts, "line_dedup")
-    cut = texts.select("x", "first", "line", F.explode(blocks()).alias("b")).select(
-        "x", "first", "b.start", "b.rest",
-        F.expr("substr(line, b.start + 1, length(line) - b.start - b.tail)").alias("block"),
+    texts = texts.withColumns({"x": F.col("number"), "length": length, "step": block_step(length), "next_step": block_step(length + 1)})
+    cut = texts.select("x", "line", F.explode(blocks()).alias("b")).select(
+        "x", "b.start", "b.rest", F.expr("substr(line, b.start + 1, length(line) - b.start - b.tail)").alias("block")
     )
     shared = stage(shared_keys(cut, "rest"), "line_dedup")
     inside = cut.join(broadcast_if_small(shared), "rest", "left_semi")
@@ -191,38 +206,60 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
         F.sequence(F.lit(1), F.length("block")),
         lambda p: F.struct(p.alias("place"), F.concat(F.left(F.col("block"), p - 1), F.expr("block").substr(p + 1, F.length("block"))).alias("left")),
     )
-    deleted = inside.where(F.length("block") > 0).select("x", "first", "rest", F.explode(shorter).alias("v")).select("x", "first", "rest", "v.*")
+    deleted = inside.where(F.length("block") > 0).select("x", "rest", F.explode(shorter).alias("v")).select("x", "rest", "v.*")
     key = lambda place: F.xxhash64("rest", place, "left").alias("variant")
-    changed = deleted.select("x", "first", key(F.col("place")), F.lit("changed").alias("role"))
-    longer = deleted.select("x", "first", key(F.lit(0)), F.lit("longer").alias("role"))
-    whole = inside.withColumn("left", F.col("block")).select("x", "first", key(F.lit(0)), F.lit("shorter").alias("role"))
+    changed = deleted.select("x", key(F.col("place")), F.lit("changed").alias("role"))
+    longer = deleted.select("x", key(F.lit(0)), F.lit("longer").alias("role"))
+    whole = inside.withColumn("left", F.col("block")).select("x", key(F.lit(0)), F.lit("shorter").alias("role"))
     variants = stage(changed.union(longer).union(whole).distinct(), "line_dedup")
     partner = F.when(F.col("role") == "longer", "shorter").when(F.col("role") == "shorter", "longer").otherwise("changed")
-    earliest = variants.groupBy("variant", partner.alias("role")).agg(F.min(F.struct("first", "x")).alias("kept"))
-    pairs = (
-        variants.join(earliest, ["variant", "role"])
-        .where(F.col("kept.first") < F.col("first"))
-        .select("x", F.col("kept.x").alias("kept"))
-        .distinct()
-    )
+    earliest = variants.groupBy("variant", partner.alias("role")).agg(F.min("x").alias("kept"))
+    pairs = variants.join(earliest, ["variant", "role"]).where("kept < x").select("x", "kept").distinct()
     kept = texts.select(F.col("x").alias("kept"), F.col("line").alias("kept_line"))
     return (
-        pairs.join(texts, "x")
+        pairs.join(texts.select("x", "line"), "x")
         .join(kept, "kept")
         .where(F.levenshtein("line", "kept_line", 1) == 1)
-        .select("x", "y")
-        .union(copies_but_for_words(texts))
+        .select(F.col("x").alias("number"))
         .distinct()
     )
 
 
+def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFrame:
+    """Digests (x, y) of lines within one edit, or one run of words, of an earlier line.
+
+    ``contents`` has each digest with its earliest place (``first``).
+    """
+    words, none = F.col("words"), F.array().cast("array<bigint>")
+    long_lines = lines.where(F.length("line") >= min_chars).withColumn("words", word_count(F.col("line")))
+    by_character = F.when(words <= MIN_WORDS, half_keys(F.col("line"))).otherwise(none)
+    by_words = F.when(words >= MIN_WORDS, word_half_keys(F.col("line"), words)).otherwise(none)
+    halves = long_lines.select(F.col("digest.x").alias("x"), F.explode(F.concat(by_character, by_words)).alias("key"))
+    halves = stage(halves, "line_dedup")
+    shared = broadcast_if_small(stage(shared_keys(halves, "key"), "line_dedup"))
+    candidates = broadcast_if_small(stage(halves.join(shared, "key", "left_semi").select("x").distinct(), "line_dedup"))
+    texts = (
+        long_lines.select("place", "line", "words", "digest.x", "digest.y")
+        .join(candidates, "x", "left_semi")
+        .join(contents.select("x", "y", "first"), ["x", "y"])
+        .where("first = place")
+        .drop("place")
+        .dropDuplicates(["x", "y"])
+    )
+    # Numbered in the order of the corpus, and spread evenly over the tasks that cut them.
+    texts = numbered(texts, [F.col("first")]).drop("first")
+    texts = stage(texts.repartition(texts.sparkSession.sparkContext.defaultParallelism * 4), "line_dedup")
+    found = copies_but_for_words(texts.where(words >= MIN_WORDS)).union(copies_but_for_a_character(texts.where(words <= MIN_WORDS)))
+    return texts.join(found.distinct(), "number").select("x", "y")
+
+
 def copied_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """Lines to remove: ``doc_id``, ``text_hash`` and ``removed``, the sorted numbers of its lines (from 0).
 
     ``docs`` has ``doc_id`` and ``text``. A line goes if an equal one, or a near copy,
     stands earlier in the corpus: in a document with a smaller id or higher up in the
-    same one. Near copies differ by one character, or by one run of up to an eighth of
-    their words (one word in lines of 5 to 15). Lines under ``min_chars`` characters
+    same one. Near copies differ by one character, or in one run of words: of up to an
+    eighth of their words (in lines of 5 to 15 one word, or one that became two). Lines under ``min_chars`` characters
     must be equal, since one character may be all their meaning. Lines without a word stay.
     Rows with equal ids and equal texts count as one document. Different texts with
     one id follow each other by their hashes, and those without an id come last.
@@ -251,13 +288,13 @@ def drop_copied_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     NULL. See ``copied_lines`` for what counts as a copy.
     """
     found = copied_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), min_chars)
-    found = broadcast_if_small(stage(found, "line_dedup").withColumnsRenamed({"doc_id": "_of", "text_hash": "_text_hash"}))
-    same = F.col(id_col).eqNullSafe(F.col("_of")) & (F.xxhash64(text_col) == F.col("_text_hash"))
-    lines = F.when(F.col("removed").isNotNull(), F.split(F.col(text_col), "\n", -1))
-    joined = docs.join(found, same, "left").withColumn("_lines", lines)
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed"))
+    found = stage(found.select(F.struct("*").alias("_copied")), "line_dedup")
+    copied = F.col("_copied.removed")
+    same = F.col(id_col).eqNullSafe(F.col("_copied.doc_id")) & (F.xxhash64(text_col) == F.col("_copied.text_hash"))
+    joined = docs.join(broadcast_if_small(found), same, "left").withColumn("_lines", F.when(copied.isNotNull(), F.split(text_col, "\n", -1)))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), copied)
     text = F.array_join(F.transform(stay, lambda i: F.get(F.col("_lines"), i)), "\n")
     return joined.select(
-        *[F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_lines_removed"],
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_lines_removed"),
+        *[F.when(copied.isNull(), F.col(text_col)).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_lines_removed"],
+        F.coalesce(F.size(copied), F.lit(0)).alias("n_lines_removed"),
     )
