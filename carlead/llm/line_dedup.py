@@ -106,35 +106,41 @@ def most_changed(words: Column) -> Column:
     return F.greatest(F.floor(words / 8), F.lit(1)).cast("int")
 
 
-def word_half_keys(line: Column, words: Column) -> Column:
-    """Hashes of the first and last words of a line; lines alike but for one run of words share one."""
-    keys = []
-    for count in (words, words - most_changed(words)):
-        half = power_below((count - most_changed(count)) / 2)
-        keys += [F.xxhash64(F.lit(name), half, first_words(line, half * sign)) for name, sign in (("first words", 1), ("last words", -1))]
-    return F.array_distinct(F.array(*keys))
+def shared_words(words: Column) -> Column:
+    """How many first or last words a line of so many shares with a line that differs in one run: a power of two."""
+    return power_below((words - most_changed(words)) / 2)
+
+
+def word_half_keys(line: Column, words: Column, sign: int) -> Column:
+    """Hashes of the first words of a line (``sign`` 1) or the last ones (-1), as many as a copy may share."""
+    halves = [shared_words(count) for count in (words, words - most_changed(words))]
+    return F.array_distinct(F.array(*[F.xxhash64(F.lit(sign), half, first_words(line, half * sign)) for half in halves]))
 
 
 def word_cuts() -> Column:
     """Every way to leave out one run of words of a line: a hash of the words before and behind it, and ``wide``.
 
-    Reads the columns ``line`` and ``words``. Runs begin and end at multiples of a step,
-    counted from the line's start and end: at most a quarter of the longest run, with
-    some room, so that every run is covered. Lines whose step may differ from that of a
+    Reads the columns ``line``, ``words``, ``head`` and ``tail``; these say whether
+    another line has the same first or last words, which then need not be left out.
+    Runs begin and end at multiples of a step, counted from the line's start and end: at
+    most half the longest run, with some room, so that every run is covered. Lines whose step may differ from that of a
     slightly shorter one are cut by both. Where one word may differ, it may also have
     become two or the other way round: runs of two are ``wide`` then, and match no other wide one.
     """
     line, words = F.col("line"), F.col("words")
     longest = most_changed(words)
+    shared = shared_words(words - longest)
 
     def cuts(step: Column) -> Column:
         places = F.sequence(F.lit(0), F.floor(words / step).cast("int"))
         hashes = lambda sign: F.transform(places, lambda i: F.xxhash64(first_words(line, i * step * sign)))
+        starts = F.when(F.col("tail"), places).otherwise(F.filter(places, lambda i: i * step >= shared))
         most = F.greatest(longest + 2 * step - 2, F.lit(2))
 
         def behind(heads: Column, tails: Column, start: Column) -> Column:
             last = F.floor((words - start * step) / step).cast("int")
-            first = F.ceil(F.greatest(words - start * step - most, F.lit(0)) / step).cast("int")
+            least = F.greatest(words - start * step - most, F.when(F.col("head"), 0).otherwise(shared))
+            first = F.ceil(least / step).cast("int")
             ends = F.when(first <= last, F.sequence(first, F.greatest(first, last)))
             return F.transform(F.coalesce(ends, F.array().cast("array<int>")), lambda end: cut(heads, tails, start, end))
 
@@ -147,9 +153,9 @@ def word_cuts() -> Column:
 
         # The hashes are made once for all cuts of the line.
         made = F.array(F.struct(hashes(1).alias("heads"), hashes(-1).alias("tails")))
-        return F.flatten(F.flatten(F.transform(made, lambda m: F.transform(places, lambda s: behind(m["heads"], m["tails"], s)))))
+        return F.flatten(F.flatten(F.transform(made, lambda m: F.transform(starts, lambda s: behind(m["heads"], m["tails"], s)))))
 
-    step, shorter = power_below(longest / 4), power_below(most_changed(words - longest) / 4)
+    step, shorter = power_below(longest / 2), power_below(most_changed(words - longest) / 2)
     return F.when(step == shorter, cuts(step)).otherwise(F.concat(cuts(step), cuts(shorter)))
 
 
@@ -233,14 +239,17 @@ def near_copies(lines: DataFrame, contents: DataFrame, min_chars: int) -> DataFr
     words, none = F.col("words"), F.array().cast("array<bigint>")
     long_lines = lines.where(F.length("line") >= min_chars).withColumn("words", word_count(F.col("line")))
     by_character = F.when(words <= MIN_WORDS, half_keys(F.col("line"))).otherwise(none)
-    by_words = F.when(words >= MIN_WORDS, word_half_keys(F.col("line"), words)).otherwise(none)
-    halves = long_lines.select(F.col("digest.x").alias("x"), F.explode(F.concat(by_character, by_words)).alias("key"))
+    by_words = lambda sign: F.when(words >= MIN_WORDS, word_half_keys(F.col("line"), words, sign)).otherwise(none)
+    sided = F.array(*[F.struct(F.lit(side).alias("side"), keys.alias("keys")) for side, keys in ((0, by_character), (1, by_words(1)), (-1, by_words(-1)))])
+    halves = long_lines.select(F.col("digest.x").alias("x"), F.explode(sided).alias("half")).select("x", "half.side", F.explode("half.keys").alias("key"))
     halves = stage(halves, "line_dedup")
     shared = broadcast_if_small(stage(shared_keys(halves, "key"), "line_dedup"))
-    candidates = broadcast_if_small(stage(halves.join(shared, "key", "left_semi").select("x").distinct(), "line_dedup"))
+    on_side = lambda side: F.max(F.col("side") == side)
+    candidates = halves.join(shared, "key", "left_semi").groupBy("x").agg(on_side(1).alias("head"), on_side(-1).alias("tail"))
+    candidates = broadcast_if_small(stage(candidates, "line_dedup"))
     texts = (
         long_lines.select("place", "line", "words", "digest.x", "digest.y")
-        .join(candidates, "x", "left_semi")
+        .join(candidates, "x")
         .join(contents.select("x", "y", "first"), ["x", "y"])
         .where("first = place")
         .drop("place")
