@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlead import config
@@ -112,3 +112,30 @@ def apply_target_encoding(
             f"_{name}_value"
         )
     return result
+
+
+def out_of_fold_encoding(
+    rows: DataFrame, fold_key: str = "reference", folds: int = 5, target: str = "nb_ic", encodings: Mapping[str, str] = ENCODINGS
+) -> DataFrame:
+    """Add each encoding column as the mean target of the same category in the other folds.
+
+    Folds are dealt by a hash of ``fold_key``, so all rows of a listing are in one and no
+    row's own target, or its copy's, is in its features. A category without a target in
+    other folds encodes to NULL, as an unseen one does.
+    """
+    fold = F.pmod(F.xxhash64(fold_key), F.lit(folds))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in encodings]))
+    long = rows.select(fold.alias("fold"), F.col(target).cast("double").alias("_target"), pairs.alias("_p")).where("_p.value IS NOT NULL")
+    sums = long.groupBy("_p.feature", "_p.value", "fold").agg(F.coalesce(F.sum("_target"), F.lit(0.0)).alias("total"), F.count("_target").alias("rows"))
+    # At most as many rows per category as there are folds.
+    category = Window.partitionBy("feature", "value")
+    others = lambda name: F.sum(name).over(category) - F.col(name)
+    means = sums.withColumn("mean", F.try_divide(others("total"), others("rows")))
+    result = rows.withColumn("_fold", fold)
+    for column, name in encodings.items():
+        lookup = means.where(F.col("feature") == column).select(
+            F.col("value").alias("_value"), F.col("fold").alias("_value_fold"), F.col("mean").alias(name)
+        )
+        same = (result[column].cast("string") == lookup["_value"]) & (result["_fold"] == lookup["_value_fold"])
+        result = result.join(lookup, same, "left").drop("_value", "_value_fold")
+    return result.drop("_fold")

@@ -93,6 +93,12 @@ def apply_encoders(priced: DataFrame, encoders: FittedEncoders) -> DataFrame:
     return ST.apply_target_encoding(indexed, encoders.target_means)
 
 
+def apply_encoders_out_of_fold(priced: DataFrame, encoders: FittedEncoders, target: str = "nb_ic") -> DataFrame:
+    """The same columns for fitting a model: the target means leave out each row's own fold of listings."""
+    indexed = ST.apply_trim_index(priced, encoders.trim_prices, encoders.model_prices)
+    return ST.out_of_fold_encoding(indexed, target=target)
+
+
 def feature_table(
     training: DataFrame, catalog: DataFrame, target: str = "nb_ic", staging: str | None = None
 ) -> tuple[DataFrame, FittedEncoders]:

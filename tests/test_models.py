@@ -130,11 +130,46 @@ def test_every_column_is_a_feature_but_identifiers_and_outcomes(spark):
     assert left_out == {c for c in TRAINING_COLUMNS if c in IDENTIFIERS + OUTCOMES}
 
 
-def test_several_tasks_grow_the_same_trees_as_one(train):
-    from carlead.models.boosting import fit_trees
-
-    rows = train.select(F.col("nb_ic").cast("double").alias("label"), F.array("price", F.col("pictures_data_count").cast("double")).alias("features"))
-    one = fit_trees(rows, 2, 5, 3, 0.1, False)
-    three = fit_trees(rows, 2, 5, 3, 0.1, False, rows_per_task=130)
-    assert one.features == three.features and one.thresholds == three.thresholds
-    assert max(abs(a - b) for x, y in zip(one.leaves, three.leaves) for a, b in zip(x, y)) < 1e-9
+def _fitting_rows(train):
+    features = F.array("price", F.col("pictures_data_count").cast("double"))
+    return train.select(F.col("nb_ic").cast("double").alias("label"), features.alias("features"))
+
+
+@pytest.mark.parametrize("rows_per_task", [250_000, 60])
+def test_leaf_values_follow_from_all_rows_however_they_are_spread(train, rows_per_task):
+    from carlead.models.boosting import LEAF_PENALTY, fit_trees
+
+    rows = _fitting_rows(train)
+    trees = fit_trees(rows, 2, 12, 3, 0.1, False, rows_per_task=rows_per_task)
+    assert trees == fit_trees(rows.orderBy("label"), 2, 12, 3, 0.1, False, rows_per_task=rows_per_task)
+    data = rows.collect()
+    sums, counts = [0.0] * 8, [0] * 8
+    for row in data:
+        node = 0
+        for _ in range(3):
+            node = 2 * node + 1 + (row.features[trees.features[0][node]] > trees.thresholds[0][node])
+        sums[node - 7] += row.label - trees.base
+        counts[node - 7] += 1
+    assert trees.leaves[0] == pytest.approx([0.1 * s / (n + LEAF_PENALTY) for s, n in zip(sums, counts)])
+
+
+def test_a_fit_uses_several_tasks_and_more_for_more_rows(train):
+    from carlead.models.boosting import deal_shares, quantile_cuts
+
+    rows = _fitting_rows(train)
+    shares = deal_shares(rows, quantile_cuts(rows, 2), 0.0, 7).map(lambda share: len(share.label)).collect()
+    assert sum(shares) == 400 and len(shares) == 7 and max(shares) < 120
+
+
+def test_out_of_fold_encodings_hold_no_own_outcome(spark):
+    from carlead.operators.statistics import out_of_fold_encoding
+
+    rows = [(f"R{i // 2}", "ab"[i % 3 == 0] if i % 7 else None, i) for i in range(60)] + [("alone", "c", 5)]
+    table = spark.createDataFrame(rows, "reference string, vehicle_make string, nb_ic long")
+    names = {"vehicle_make": "encoded"}
+    fold = {r.reference: r.fold for r in table.selectExpr("reference", "pmod(xxhash64(reference), 5) AS fold").collect()}
+    found = out_of_fold_encoding(table, encodings=names).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        others = [n for r, make, n in rows if make == row.vehicle_make and fold[r] != fold[row.reference]]
+        assert row.encoded == (pytest.approx(sum(others) / len(others)) if others and row.vehicle_make else None)
