@@ -107,6 +107,8 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = 1 << 16) -> tuple[np.nda
     cuts = list(zip(*merge_path(a, b, piece)))
     found = []
     for (a0, b0), (a1, b1) in zip(cuts, cuts[1:]):
+        if a0 + b0 == a1 + b1:  # its only item went to the piece before, with its equal
+            continue
         ends = np.sort(np.concatenate([a[a0:a1], b[b0:b1]]), kind="stable")
         shared = np.r_[ends[1:] == ends[:-1], False]
         first = ~np.r_[False, shared[:-1]]
