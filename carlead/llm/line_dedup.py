@@ -187,6 +187,7 @@ def copies_but_for_words(texts: DataFrame) -> DataFrame:
     ``texts`` has ``line``, ``words`` and ``number``, which follows the order of the corpus.
     """
     cuts = texts.select("number", F.explode(word_cuts()).alias("cut")).select("number", "cut.*")
+    cuts = stage(cuts, "line_dedup")
     narrow = F.when(~F.col("wide"), F.col("number"))
     earliest = cuts.groupBy("rest").agg(F.min("number").alias("any"), F.min(narrow).alias("narrow"), F.max("number").alias("last"))
     earliest = broadcast_if_small(stage(earliest.where("any < last").drop("last"), "line_dedup"))
