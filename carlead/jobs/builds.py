@@ -41,8 +41,8 @@ CIRCULATION_DATE = "vehicle_first_circulation_date"
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table as a lazy plan (66 columns), without writing it."""
-    return T.training_table(Tables(spark, data_dir))
+    """The training table (66 columns), from inputs staged in the working folder: every source is read once."""
+    return T.training_table(Tables(spark, data_dir), staging=run_folder(spark, "training_inputs"))
 
 
 def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@
 * ``first_active_day``: the first calendar day of a validity interval by an equi-join,
   without writing out the interval's other days.
 * ``active_interval_join``: closed validity intervals against a calendar of
-  distinct days, broadcast because it is bounded by the number of days.
+  distinct days, by the numbers of the first and last day of each interval.
 """
 
 from __future__ import annotations
@@ -95,14 +95,29 @@ def active_interval_join(
 ) -> DataFrame:
     """One row per line and calendar day inside the line's closed ``[start, end]``.
 
-    A NULL bound, or an end before the start, matches no day. The calendar is
-    a set of distinct days, so its size is bounded by the length of the date
-    range, not by the data: it is broadcast and each line is checked against it
-    without a shuffle of the lines.
+    A NULL bound, or an end before the start, matches no day. The calendar days are
+    numbered. Every date of the calendar's range knows how many calendar days lie before
+    it, so equi-joins on a line's bounds give its first and last number, and the days
+    between are generated: a line is never compared with days outside its interval. The
+    tables of dates are bounded by the length of the range, not by the data, and broadcast.
     """
-    days = F.broadcast(calendar.select(day))
-    condition = (days[day] >= lines[start]) & (days[day] <= lines[end])
-    return lines.join(days, condition, "inner")
+    known = calendar.where(F.col(day).isNotNull()).select(day).distinct()
+    numbered = known.withColumn("_number", F.row_number().over(Window.orderBy(day)))
+    first, last = known.agg(F.min(day), F.max(day)).first()
+    # Each date up to the next calendar day has the number of the latest calendar day.
+    until = F.date_sub(F.coalesce(F.lead(day).over(Window.orderBy(day)), F.date_add(day, 1)), 1)
+    dates = numbered.withColumn("_until", until).select("_number", F.explode(F.sequence(day, "_until")).alias("_date"), day)
+    opening = dates.select(F.col("_date").alias("_from"), F.when(F.col("_date") == F.col(day), F.col("_number")).otherwise(F.col("_number") + 1).alias("_low"))
+    closing = dates.select(F.col("_date").alias("_to"), F.col("_number").alias("_high"))
+    within = lines.where((F.col(start) <= F.lit(last)) & (F.col(end) >= F.lit(first)))
+    ranged = (
+        within.withColumns({"_start": F.greatest(F.col(start), F.lit(first)), "_end": F.least(F.col(end), F.lit(last))})
+        .join(F.broadcast(opening), F.col("_start") == F.col("_from"))
+        .join(F.broadcast(closing), F.col("_end") == F.col("_to"))
+        .where("_low <= _high")
+    )
+    each = ranged.withColumn("_at", F.explode(F.sequence("_low", "_high")))
+    return each.join(F.broadcast(numbered), F.col("_at") == F.col("_number")).select(*lines.columns, day)
 
 
 def first_active_day(

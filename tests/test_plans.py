@@ -108,3 +108,20 @@ def test_latest_day_totals_add_no_shuffle_after_the_join(spark, sf0001):
             spark.conf.set(key, value)
     assert plan.count("Exchange hashpartitioning") == 2
     assert "SortMergeJoin" in plan
+
+
+def test_active_days_match_a_plain_comparison_without_a_nested_loop(spark):
+    import datetime as dt
+
+    from carlead.operators.temporal import active_interval_join
+
+    date = lambda n: None if n is None else dt.date(2024, 1, 1) + dt.timedelta(n)
+    days = [3, 4, 7, 12, 13]
+    bounds = [(a, b) for a in (None, 0, 3, 5, 7, 12, 13, 20) for b in (None, 0, 2, 3, 6, 8, 13, 30)]
+    lines = spark.createDataFrame([(i, date(a), date(b)) for i, (a, b) in enumerate(bounds)] * 2, "line int, start date, until date")
+    calendar = spark.createDataFrame([(date(n),) for n in days], "date_snapshot date")
+    active = active_interval_join(lines, calendar, "start", "until")
+    expected = [(i, date(n)) for i, (a, b) in enumerate(bounds) for n in days if None not in (a, b) and a <= n <= b] * 2
+    assert sorted((r.line, r.date_snapshot) for r in active.collect()) == sorted(expected)
+    assert "NestedLoop" not in active._jdf.queryExecution().toString()
+    assert active_interval_join(lines, calendar.limit(0), "start", "until").count() == 0
