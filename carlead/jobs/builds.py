@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carlead import config
 from carlead.jobs.sqlparts import (
     CLEAN_COUNTERS_CTE,
     COHORT_CTE,
@@ -17,6 +19,7 @@ from carlead.jobs.sqlparts import (
     latest_day_total_cte,
 )
 from carlead.plans import tables as T
+from carlead.plans.refresh import COMPLETE, refresh_training_table
 from carlead.session import run_folder
 from carlead.sources.catalog import replace_table
 from carlead.sources.tables import Tables
@@ -93,6 +96,18 @@ def training_table_one_row_per_listing(spark: SparkSession, data_dir: str) -> Da
     return written.select(*TRAINING_SHOWN)
 
 
+DAILY_RUNS = 7
+
+
+def training_table_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all but the last week of the range into a refreshable training table, then one load day per run."""
+    location = run_folder(spark, "training_table_refresh")
+    tables = Tables(spark, data_dir)
+    for days_left in range(DAILY_RUNS, -1, -1):
+        table = refresh_training_table(tables, location, config.DEFAULT_END - dt.timedelta(days=days_left))
+    return table.select(*TRAINING_SHOWN, COMPLETE)
+
+
 _ENRICHED = """c.*, o.nb_options, o.options, o.total_options_price, p.ccl_type_de_bien, p.niveau_pack,
   s.nb_place_parking, s.selection_pack, s.total_price, s.total_price_hors_option"""
 
@@ -126,3 +141,7 @@ LEFT JOIN detail de ON de.reference = c.reference
 INFERENCE_TABLE_BUILD_SQL = f"WITH {INFERENCE_CTE} SELECT {', '.join(INFERENCE_SHOWN)} FROM inference"
 
 TRAINING_TABLE_BUILD_SQL = f"WITH {TRAINING_CTE} SELECT {', '.join(TRAINING_SHOWN)} FROM training"
+
+TRAINING_TABLE_DAILY_REFRESH_SQL = f"""WITH {TRAINING_CTE} SELECT {', '.join(TRAINING_SHOWN)},
+  date_snapshot + {config.HORIZON_DAYS} <= DATE '{config.DEFAULT_END}' AS outcomes_complete
+FROM training"""

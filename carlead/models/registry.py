@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carlead.models.training import BoostedModel
 from carlead.session import work_dir
+from carlead.sources.catalog import missing_path
 
 LEAD_MODEL = "lead_model"
 CONTACTS_REGRESSOR = "contacts_regressor"
@@ -29,11 +30,6 @@ def save_model(spark: SparkSession, model: BoostedModel, location: str) -> None:
     row.coalesce(1).write.mode("overwrite").parquet(location)
 
 
-def missing_path(error: AnalysisException) -> bool:
-    """Whether a read failed because nothing was ever written there."""
-    return error.getCondition() == "PATH_NOT_FOUND"
-
-
 def load_model(spark: SparkSession, location: str) -> BoostedModel | None:
     """The saved model at ``location``, or None when nothing was saved there."""
     try:

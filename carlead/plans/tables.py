@@ -51,7 +51,12 @@ def listing_outcomes(cohort: DataFrame, cleaned_counters: DataFrame, horizon_day
     One band join for all three kinds; a listing without any event of a kind
     gets NULL for it.
     """
-    pairs = horizon_join(cohort, L.outcome_events(cleaned_counters), days=horizon_days)
+    return event_outcomes(cohort, L.outcome_events(cleaned_counters), horizon_days)
+
+
+def event_outcomes(cohort: DataFrame, events: DataFrame, horizon_days: int = config.HORIZON_DAYS) -> DataFrame:
+    """``listing_outcomes`` from events already tagged by kind, single or summed by listing, kind and day."""
+    pairs = horizon_join(cohort, events, days=horizon_days)
     totals = latest_day_totals(pairs, keys=["reference", "kind"], output="total")
     return totals.groupBy("reference").agg(
         *[F.max(F.when(F.col("kind") == kind, F.col("total"))).alias(name) for kind, name in OUTCOME_NAMES.items()]
@@ -114,6 +119,11 @@ def _enrich(
     profile = S.seller_profile(*seller_tables(tables, params, calendar, staging))
     if single:
         cohort, options, profile = cohort.distinct(), _greatest_row(options, "vehicle_id"), _greatest_row(profile, "ccl_numero")
+    return with_options_and_seller(cohort, options, profile)
+
+
+def with_options_and_seller(cohort: DataFrame, options: DataFrame, profile: DataFrame) -> DataFrame:
+    """Listings with their vehicle's option records and their seller's profile rows, where there are any."""
     with_options = cohort.join(options, "vehicle_id", "left")
     return with_options.join(profile, S.seller_match_key() == profile["ccl_numero"], "left").drop("ccl_numero")
 

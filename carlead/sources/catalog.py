@@ -9,18 +9,33 @@ data's retention rules.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Write ``df`` to the new ``location``, then let ``name`` stand for it; returns the table.
 
-    A failed write leaves the old table as it was, and ``df`` may read that table.
-    Tables are external, so dropping the old one removes only its catalogue entry.
+    A failed write leaves the old table as it was, and ``df`` may read that table. A table
+    with the same columns is pointed at the new files in one catalogue step, so readers find
+    either the old rows or the new ones. Only a table with other columns is dropped and made
+    anew. Tables are external: dropping one removes only its catalogue entry.
     """
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(location)
+    columns = [(f.name, f.dataType) for f in df.schema]
+    if spark.catalog.tableExists(name):
+        kept = spark.catalog.getTable(name).tableType == "EXTERNAL"
+        if kept and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
     return spark.table(name)
