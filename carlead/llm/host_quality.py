@@ -82,22 +82,41 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return starts.select(*others, *measures, F.coalesce(total, F.lit(0)).alias("n_repeat_words"))
 
 
+def _prior_documents(mean: float, variance: float | None, chance: float | None) -> float:
+    """How many documents a rule's beta prior counts for, from the hosts' failure rates.
+
+    ``chance`` is the part of the greatest possible variance, mean * (1 - mean), that hosts of
+    these sizes show without differing: the mean of one over their documents.
+    """
+    if not 0 < mean < 1 or not variance or chance >= 1:
+        return 1000.0
+    correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
+    return min(1000.0, max(2.0, 1 / correlation - 1)) if correlation > 0 else 1000.0
+
+
 def host_verdicts(judged: DataFrame, limit: float = 0.5) -> DataFrame:
     """One row per host: its shrunk failure rate of each rule and whether any exceeds ``limit``.
 
-    ``judged`` has ``host`` and a boolean column per rule. The prior of a rule has
-    the mean and the variance of the hosts' rates; without spread it counts as
-    much as 1000 documents.
+    ``judged`` has ``host`` and a boolean column per rule. The prior of a rule has the
+    mean of the hosts' rates, so no large host sets it alone. It counts as many documents
+    as fit the spread of these rates, after taking out what chance alone spreads in hosts of
+    their sizes: at least 2, and 1000 where nothing but chance is left. So one failing
+    document does not condemn a host.
     """
     hosts = judged.where("host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n_docs"), *[F.count_if(rule).alias(rule) for rule in RULES]
     )
     hosts = stage(hosts, "host_quality")
-    spread = hosts.agg(*[f(F.col(rule) / F.col("n_docs")).alias(f"{rule}_{name}") for rule in RULES for name, f in (("mean", F.avg), ("var", F.var_samp))]).first()
+    rate = lambda rule: F.col(rule) / F.col("n_docs")
+    usual = hosts.agg(
+        F.avg(1 / F.col("n_docs")).alias("chance"),
+        *[F.avg(rate(rule)).alias(f"{rule}_mean") for rule in RULES],
+        *[F.var_samp(rate(rule)).alias(f"{rule}_variance") for rule in RULES],
+    ).first()
     rates = []
     for rule in RULES:
-        mean, var = spread[f"{rule}_mean"] or 0.0, spread[f"{rule}_var"] or 0.0
-        strength = min(1000.0, max(1.0, mean * (1 - mean) / var - 1)) if var else 1000.0
+        mean = usual[f"{rule}_mean"] or 0.0
+        strength = _prior_documents(mean, usual[f"{rule}_variance"], usual["chance"])
         rates.append(((F.col(rule) + mean * strength) / (F.col("n_docs") + strength)).alias(f"{rule}_rate"))
     shrunk = hosts.select("host", "n_docs", *rates)
     return shrunk.withColumn("host_rejected", F.greatest(*[F.col(f"{rule}_rate") for rule in RULES]) > limit)

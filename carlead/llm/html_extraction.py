@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 # Comments, elements whose content is not markup, tags with quoted attributes, declarations.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?/][^>]*>",
@@ -48,6 +48,8 @@ DROPPED_NAMES = {
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Names of reader comments, which are left out however long they are.
+COMMENT_NAMES = {"comment", "comments", "disqus"}
 # An open element of the first kind ends where one of the second kind starts.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -69,9 +71,21 @@ class Block(NamedTuple):
 
 @lru_cache(maxsize=10_000)
 def _names(attributes: str) -> tuple[frozenset[str], frozenset[str]]:
-    """Class, id and role names of an element, whole and as single words."""
+    """Class, id and role names of an element with their first and last parts, and all single words.
+
+    ``site-footer`` also counts as ``site`` and ``footer``.
+    """
     found = " ".join("".join(groups) for groups in NAMES.findall(attributes)).lower()
-    return frozenset(found.split()), frozenset(re.findall("[a-z]+", found))
+    parts = [re.split("[-_]+", name) for name in found.split()]
+    return frozenset([*found.split(), *[p[0] for p in parts], *[p[-1] for p in parts]]), frozenset(re.findall("[a-z]+", found))
+
+
+@lru_cache(maxsize=10_000)
+def _only_comments(attributes: str) -> bool:
+    """Whether an element holds reader comments: one name says just that, or all names begin with it."""
+    found = " ".join("".join(groups) for groups in NAMES.findall(attributes)).lower().split()
+    begin = [re.split("[-_]+", name)[0] in COMMENT_NAMES for name in found]
+    return not COMMENT_NAMES.isdisjoint(found) or bool(begin) and all(begin)
 
 
 def _without_marked(blocks: list[Block], marked_articles: dict[int, tuple[int, ...]]) -> list[Block]:
@@ -113,6 +127,7 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
     blocks: list[Block] = []
     parts: list[str] = []
     marked_articles: dict[int, tuple[int, ...]] = {}
+    comments: set[int] = set()
     at, linked, number = stack[0], 0, 0
 
     def end_block() -> None:
@@ -162,6 +177,9 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
             marked = tag in DROPPED or not names.isdisjoint(DROPPED_NAMES) and not (core and not article)
             if marked or (tag == "header" or "header" in names) and not article and not core:
                 marks = (*marks, number)
+            if token[4] and _only_comments(token[4]):
+                comments.add(number)
+                marks = (*marks, number)
         if tag in SECTIONS and not article:
             section, group = path, ""
         elif tag in GROUPS and not article:
@@ -172,7 +190,7 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
                 marked_articles[number] = marks
         stack.append((tag, path, section, group, article, marks, in_link or tag == "a"))
     end_block()
-    blocks = _without_marked(blocks, marked_articles)
+    blocks = _without_marked([b for b in blocks if comments.isdisjoint(b.marks)], marked_articles)
     links: dict[str, int] = defaultdict(int)
     for block in blocks:
         links[block.group] += 2 * block.linked - len(block.text)

@@ -24,6 +24,7 @@ from carlead.llm.common import broadcast_if_small, stage
 
 CRLF = "\r\n"
 HTTP_HEAD = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Transfer-Encoding: chunked{CRLF}{CRLF}"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 5000
 
 
@@ -94,6 +95,8 @@ def write_warc(
     first, last = F.col("at") == 0, F.col("at") + segment_bytes >= F.col("total")
     kind = F.when(F.col("refers_to").isNotNull(), "revisit").when(first, "response").otherwise("continuation")
     headers = [
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Profile", F.when(F.col("refers_to").isNotNull(), F.lit(REVISIT_PROFILE))),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), "digest"))),
         _header("WARC-Refers-To", F.concat(F.lit("<"), urn(F.col("refers_to")), F.lit(">"))),

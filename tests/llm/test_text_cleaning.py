@@ -179,3 +179,33 @@ def test_main_text_stays_in_wrappers_with_telling_names():
 def test_main_text_of_a_table(spark):
     rows = spark.createDataFrame([("<p>x</p>",), (None,), ("<p>x</p>",)], "html string")
     assert sorted(r[0] for r in rows.select(main_text_column(rows.html)).collect()) == ["", "x", "x"]
+
+
+def test_one_failing_document_does_not_condemn_its_host(spark):
+    good = "These are a dozen quite ordinary words that nobody could ever object to."
+    # Made up for the test: 500 hosts of one document each, a fifth of which fail; then a large host that fails as a whole.
+    single = [(i, "too short" if i % 5 == 0 else f"{good} {i}", f"h{i}.example") for i in range(500)]
+    large = [(1000 + i, "too short", "bad.example") for i in range(200)]
+    judged = lambda rows: judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.host_rejected for r in judged(single))
+    assert {r.host for r in judged(single + large) if r.host_rejected} == {"bad.example"}
+
+
+ARTICLE = "<p>The river rose again last night, and the mill stood in water. Nobody was hurt.</p>" * 3
+COMMENT = "<p>I remember the flood of my childhood, when we rowed to school, and all of us sang.</p>" * 9
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><svg class='x'/><div>{ARTICLE}</div></body>",
+        f"<body><article>{ARTICLE}<div class='comments'>{COMMENT}</div></article></body>",
+        f"<body><div>{ARTICLE}</div><section id='comment-list'>{COMMENT}</section></body>",
+        f"<body><div>{ARTICLE}</div><div class='site-footer'><p>All rights reserved, since 1990.</p></div></body>",
+        f"<body><div class='cookie-banner'><p>We use cookies, as all do.</p></div><div>{ARTICLE}</div></body>",
+        f"<body><div class='has-sidebar'><div>{ARTICLE}</div></div></body>",
+        f"<body><div class='content-sidebar-wrap'><article>{ARTICLE}</article></div></body>",
+    ],
+)
+def test_the_article_stays_and_what_surrounds_it_goes(page):
+    assert main_text(page) == " ".join(re.findall("<p>(.*?)</p>", ARTICLE))
