@@ -1,9 +1,9 @@
 """Keep the training table current as load days arrive, without building it anew.
 
-The table is stored by the day on which its listings were loaded. New load days can change
+The table is stored by the week in which its listings were loaded. New load days can change
 a listing in four ways: it is new itself, counters report events within its horizon, its
-horizon ends, or a new snapshot day changes its seller's first active day. Only the days
-that hold such listings are written again; in daily runs these are the days still within
+horizon ends, or a new snapshot day changes its seller's first active day. Only the weeks
+that hold such listings are written again; in daily runs these are the weeks still within
 the horizon, and any others that late counters reach.
 
 Counters are summed by listing, kind and day when they are loaded, so that later runs
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carlead.functions.dates import partition_date, shift_days
@@ -35,6 +35,11 @@ EVENTS = "classified_ref STRING, event_date DATE, kind STRING, toto BIGINT"
 DAYS = "date_snapshot DATE"
 
 
+def _week() -> Column:
+    """The Monday of the week in which a listing was loaded."""
+    return F.trunc(LOADED, "week").cast("string")
+
+
 def read_training_table(spark: SparkSession, location: str) -> DataFrame:
     """The training table after the last finished run, with ``outcomes_complete``."""
     folders = load_state(spark, location).of("training").values()
@@ -51,10 +56,10 @@ def _base_of_run(spark: SparkSession, location: str, until: dt.date) -> State:
     return load_state(spark, location, latest.base) if latest.base else State()
 
 
-def _days_to_write(
+def _weeks_to_write(
     listings: DataFrame, events: DataFrame, sellers: DataFrame, first: dt.date, until: dt.date, horizon_days: int
-) -> list[dt.date]:
-    """Load days that hold a listing which the load days from ``first`` to ``until`` change.
+) -> set[str]:
+    """Weeks that hold a listing which the load days from ``first`` to ``until`` change.
 
     ``events`` are the new ones, ``sellers`` those whose profile changed.
     """
@@ -66,8 +71,8 @@ def _days_to_write(
         listings.where(ended),
         listings.join(sellers, S.seller_match_key() == F.col("ccl_numero"), "left_semi"),
     ]
-    days = changed[0].select(LOADED).union(changed[1].select(LOADED)).union(changed[2].select(LOADED))
-    return sorted(row[0] for row in days.distinct().collect())
+    weeks = [rows.select(_week()).distinct() for rows in changed]
+    return {row[0] for row in weeks[0].union(weeks[1]).union(weeks[2]).distinct().collect()}
 
 
 def refresh_training_table(
@@ -79,7 +84,7 @@ def refresh_training_table(
     listing's horizon has passed. The first run loads everything from ``params.start``, later ones only the
     days since the last finished run; naming its day again repeats that run. Earlier days
     are refused. Order lines, products and option records are read whole in each run; new
-    option records reach a listing when its day is next written.
+    option records reach a listing when its week is next written.
     """
     spark = tables.spark
     base = _base_of_run(spark, location, until)
@@ -87,7 +92,8 @@ def refresh_training_table(
     folder = new_folder(location)
 
     loaded = [*COHORT_COLUMNS, partition_date().alias(LOADED)]
-    folders = write_parts(L.listing_cohort(tables.listing_snapshots, first, until, loaded), LOADED, "listings", folder)
+    new_listings = L.listing_cohort(tables.listing_snapshots, first, until, loaded)
+    folders = write_parts(new_listings, F.concat_ws(" ", _week(), F.lit(until.isoformat())), "listings", folder)
     online = date_partition_scan(tables.listing_snapshots, first, until).where("f_status_online")
     write_parquet(online.select("date_snapshot").distinct(), f"{folder}/calendar")
     counters = L.outcome_events(L.clean_counters(tables.event_counters, first, until))
@@ -104,20 +110,22 @@ def refresh_training_table(
     if base.number:
         before = spark.read.schema(profile.schema).parquet(base.folders["sellers/all"])
         differing = profile.exceptAll(before).union(before.exceptAll(profile)).select("ccl_numero").distinct()
-        days = _days_to_write(narrow, new_events, differing, first, until, params.horizon_days)
-        written = [listings[day.isoformat()] for day in days]
+        weeks = _weeks_to_write(narrow, new_events, differing, first, until, params.horizon_days)
+        written = [path for part, path in listings.items() if part.split(" ")[0] in weeks]
     else:
         written = list(listings.values())
 
     rows = read_folders(spark, written, LISTINGS)
-    # A listing's rows on other days count towards its outcomes too.
-    same = narrow.join(rows.select("reference").distinct(), "reference", "left_semi")
-    earliest = same.agg(F.min("date_snapshot")).first()[0]
+    # A listing's rows in other weeks count towards its outcomes too.
+    seen = Observation()
+    same = narrow.join(rows.select("reference").distinct(), "reference", "left_semi").select("reference", "date_snapshot")
+    same = write_parquet(same.observe(seen, F.min("date_snapshot").alias("earliest")), f"{folder}/same")
+    earliest = seen.get["earliest"]
     events = read_folders(spark, now.of("events").values(), EVENTS).where(F.col("event_date") >= F.lit(earliest))
     outcomes = event_outcomes(same, events, params.horizon_days)
     complete = shift_days("date_snapshot", params.horizon_days) <= F.lit(until)
     built = with_options_and_seller(rows, vehicle_options(tables.vehicles), profile).join(outcomes, "reference", "left")
     training = built.select(*TRAINING_COLUMNS, complete.alias(COMPLETE), LOADED)
-    folders |= write_parts(training, LOADED, "training", folder)
+    folders |= write_parts(training, _week(), "training", folder)
     save_state(spark, location, base, {"until": until.isoformat()}, folders)
     return read_training_table(spark, location)

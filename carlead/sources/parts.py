@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carlead.sources.catalog import missing_path
@@ -61,13 +61,13 @@ def new_folder(location: str) -> str:
     return f"{location}/changes/{uuid.uuid4().hex[:12]}"
 
 
-def write_parts(rows: DataFrame, part: str, table: str, folder: str) -> dict[str, str]:
-    """Write ``rows`` to ``folder``, split by the column ``part``; returns the folders by ``table/part``.
+def write_parts(rows: DataFrame, part: Column, table: str, folder: str) -> dict[str, str]:
+    """Write ``rows`` to ``folder``, split by ``part``; returns the folders by ``table/part``.
 
     The names of the parts are gathered during the write; there must be a bounded number of them.
     """
     seen = Observation()
-    named = rows.withColumn("in_part", F.col(part).cast("string"))
+    named = rows.withColumn("in_part", part.cast("string"))
     observed = named.observe(seen, F.collect_set("in_part").alias("parts"))
     observed.hint("rebalance", "in_part").write.partitionBy("in_part").parquet(f"{folder}/{table}")
     return {f"{table}/{value}": f"{folder}/{table}/in_part={value}" for value in seen.get["parts"]}

@@ -51,10 +51,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks: not at all, once or repeatedly."""
     mix = mix_sources(docs, weights=(5, 2, 1), share=1.5, max_epochs=2.0)
-    copies = stage(mix.groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"), "mix")
-    copies = broadcast_if_small(copies.withColumnRenamed("doc_id", "_of"))
+    copies = mix.groupBy(F.col("doc_id").alias("_of")).agg(F.max("copies").cast("int").alias("_copies"))
+    copies = broadcast_if_small(stage(copies.where("_copies > 0"), "mix"))
     taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_of")))
-    return taken.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return taken.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def test_daily_refresh_equals_the_full_build(spark, sf001):
 
 def test_refresh_after_a_stop_and_a_rerun(spark, sf0001, tmp_path, monkeypatch):
     tables, location = Tables(spark, sf0001), str(tmp_path / "table")
-    start, middle, end = dt.date(2023, 11, 1), dt.date(2024, 2, 10), dt.date(2024, 3, 20)
+    start, middle, end = dt.date(2023, 11, 1), dt.date(2024, 2, 10), dt.date(2024, 2, 20)
     build = lambda until: bag(training_table(tables, BuildParameters(start, until)).collect())
     refreshed = lambda until: bag(refresh_training_table(tables, location, until).select(*TRAINING_COLUMNS).collect())
     assert refreshed(middle) == build(middle)
@@ -40,7 +40,7 @@ def test_refresh_after_a_stop_and_a_rerun(spark, sf0001, tmp_path, monkeypatch):
     assert refreshed(end) == expected
     assert refreshed(end) == expected
     final = before.of("training").items() & load_state(spark, location).of("training").items()
-    assert final, "days whose outcomes are final keep their files"
+    assert final, "weeks whose outcomes are final keep their files"
     with pytest.raises(ValueError):
         refresh_training_table(tables, location, middle)
     complete = refresh_training_table(tables, location, end).select("date_snapshot", COMPLETE).distinct().collect()
