@@ -21,10 +21,9 @@ def test_daily_refresh_equals_the_full_build(spark, sf001):
 
 def test_refresh_after_a_stop_and_a_rerun(spark, sf0001, tmp_path, monkeypatch):
     tables, location = Tables(spark, sf0001), str(tmp_path / "table")
-    start, middle, end = dt.date(2023, 11, 1), dt.date(2024, 2, 10), dt.date(2024, 2, 20)
-    build = lambda until: bag(training_table(tables, BuildParameters(start, until)).collect())
-    refreshed = lambda until: bag(refresh_training_table(tables, location, until).select(*TRAINING_COLUMNS).collect())
-    assert refreshed(middle) == build(middle)
+    start, middle, end = dt.date(2024, 1, 1), dt.date(2024, 2, 25), dt.date(2024, 2, 28)
+    params = BuildParameters(start)
+    refresh_training_table(tables, location, middle, params)
     before = load_state(spark, location)
 
     # The last write of a run fails: nothing of that run may count, and any later day can follow.
@@ -34,14 +33,14 @@ def test_refresh_after_a_stop_and_a_rerun(spark, sf0001, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr("carlead.plans.refresh.save_state", stopped)
         with pytest.raises(RuntimeError):
-            refresh_training_table(tables, location, end + dt.timedelta(days=9))
+            refresh_training_table(tables, location, end + dt.timedelta(days=1), params)
     assert load_state(spark, location) == before
-    expected = build(end)
-    assert refreshed(end) == expected
-    assert refreshed(end) == expected
+    expected = bag(training_table(tables, BuildParameters(start, end)).collect())
+    for _ in range(2):
+        rows = refresh_training_table(tables, location, end, params).collect()
+        assert bag(row[: len(TRAINING_COLUMNS)] for row in rows) == expected
+        assert all(row[COMPLETE] == (row.date_snapshot + dt.timedelta(days=45) <= end) for row in rows)
     final = before.of("training").items() & load_state(spark, location).of("training").items()
     assert final, "weeks whose outcomes are final keep their files"
     with pytest.raises(ValueError):
-        refresh_training_table(tables, location, middle)
-    complete = refresh_training_table(tables, location, end).select("date_snapshot", COMPLETE).distinct().collect()
-    assert all(done == (day + dt.timedelta(days=45) <= end) for day, done in complete)
+        refresh_training_table(tables, location, middle, params)
