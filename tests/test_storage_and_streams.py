@@ -103,6 +103,16 @@ def test_counter_stream_ingest_is_distinct_clean_counters(spark, sf001):
     _same(TJ.counter_stream_ingest(spark, sf001), expected)
 
 
+def test_streams_read_counters_in_one_file_or_in_a_folder(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    tables.listing_snapshots.write.parquet(str(tmp_path / "listing_snapshots.parquet"))
+    tables.event_counters.repartition(3).write.parquet(str(tmp_path / "event_counters.parquet"))
+    for job in (TJ.counter_stream_ingest, TJ.streaming_listing_contacts):
+        found = job(spark, str(tmp_path))
+        assert found.count() > 0
+        _same(found, job(spark, sf0001))
+
+
 def _split_counters(spark, data_dir, parts):
     """Write the counters as several files, to feed a stream in pieces."""
     folder = tempfile.mkdtemp(prefix="counter-files-")
