@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +174,47 @@ def test_out_of_fold_encodings_hold_no_own_outcome(spark):
     for row in found:
         others = [n for r, make, n in rows if make == row.vehicle_make and fold[r] != fold[row.reference]]
         assert row.encoded == (pytest.approx(sum(others) / len(others)) if others and row.vehicle_make else None)
+
+
+def test_cuts_are_exact_quantiles(spark):
+    from carlead.models.boosting import BINS, quantile_cuts
+
+    n = 30_000
+    rows = spark.range(n).select(F.array(F.col("id").cast("double"), F.lit(7.0)).alias("features")).orderBy(F.hash("features"))
+    cuts = quantile_cuts(rows, 2)
+    assert cuts[0].tolist() == [-(-i * n // BINS) - 1 for i in range(1, BINS)]
+    assert cuts[1].tolist() == [7.0]
+
+
+def test_trees_are_grown_from_the_smaller_of_two_siblings(monkeypatch):
+    from carlead.models import boosting
+
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, boosting.BINS, (11, 3000)).astype(np.uint8)
+    label = (bins[2] > 20).astype(float) + rng.random(3000)
+    read, sums_by_bin = [], boosting.sums_by_bin
+    monkeypatch.setattr(boosting, "sums_by_bin", lambda cells, node, *rest: read.append(len(node)) or sums_by_bin(cells, node, *rest))
+    tree, leaf = boosting.grow_tree(bins, boosting.in_blocks(bins), -label, np.ones(3000), 4, 1.0)
+    assert read[0] == 3000 and len(read) == 4 and max(read[1:]) <= 1500
+    assert (tree.leaf_of(bins) == leaf).all()
+    for number in range(16):
+        own = label[leaf == number]
+        assert tree.leaf[number] == pytest.approx(own.sum() / (len(own) + boosting.LEAF_PENALTY))
+
+
+def test_margins_follow_each_rows_path():
+    from carlead.models.boosting import Trees
+
+    rng = np.random.default_rng(6)
+    features, thresholds = rng.integers(0, 4, (9, 7)), rng.integers(0, 5, (9, 7)) / 2
+    thresholds[rng.random((9, 7)) < 0.2] = np.inf
+    trees = Trees(0.5, 3, features.tolist(), thresholds.tolist(), rng.random((9, 8)).tolist())
+    rows = rng.integers(-1, 6, (50, 4)) / 2
+    for row, margin in zip(rows, np.concatenate(list(trees.margins([rows[:20], rows[20:]])))):
+        expected = trees.base
+        for feature, threshold, leaves in zip(trees.features, trees.thresholds, trees.leaves):
+            node = 0
+            for _ in range(3):
+                node = 2 * node + 1 + int(row[feature[node]] > threshold[node])
+            expected += leaves[node - 7]
+        assert margin == pytest.approx(expected)
