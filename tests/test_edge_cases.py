@@ -284,3 +284,17 @@ def test_scale_settings_follow_input_size():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert large["spark.sql.shuffle.partitions"] == str(4 * 8000)
     assert scale_settings(2 * 2**40, 8000)["spark.sql.shuffle.partitions"] == str(16000)
+
+
+def test_only_snapshots_with_repeated_keys_are_compared_as_whole_rows(spark):
+    from carlead.operators.quality import dedup_snapshots, repeated_keys
+
+    day = dt.date(2024, 1, 2)
+    rows = [(f"R{i}", day, i) for i in range(20)] + [("R3", day, 3), ("R3", day, 3), ("R4", day, 99), ("R5", day, None), ("R5", day, None)]
+    table = spark.createDataFrame(rows, "reference string, date_snapshot date, price int")
+    repeated = repeated_keys(table)
+    assert repeated.count() == 3
+    rates = dedup_snapshots(table.withColumn("rate", F.col("price") * F.lit(-0.0)), repeated).select(F.col("rate").cast("string"))
+    assert {row.rate for row in rates.collect()} == {"0.0", None}
+    found = [tuple(row) for row in dedup_snapshots(table, repeated).collect()]
+    assert sorted(found, key=repr) == sorted(set(rows), key=repr)
