@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 
 import numpy as np
 import pytest
@@ -119,6 +120,15 @@ def test_segment_models_follow_a_target_that_varies_in_both_segments(train):
         assert score(models[key], rows.where(segment)).select("prediction").distinct().count() > 5
 
 
+def test_segment_models_are_fitted_at_the_same_time(train, monkeypatch):
+    from carlead.models import training
+
+    both = threading.Barrier(2, timeout=30)
+    monkeypatch.setattr(training, "fit_regressor", lambda rows, boosting: (both.wait(), rows.count())[1])
+    models = training.fit_segment_models(train, target="nb_ic")
+    assert models == {0: train.where("nb_ic = 0").count(), 1: train.where("nb_ic > 0").count()}
+
+
 def test_every_column_is_a_feature_but_identifiers_and_outcomes(spark):
     from carlead.models.training import IDENTIFIERS, OUTCOMES, feature_expressions
     from carlead.schemas import TRAINING_COLUMNS
