@@ -6,10 +6,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from carlead.llm.host_quality import judge_documents
 from carlead.llm.html_extraction import main_text, main_text_column
-from carlead.llm.line_dedup import drop_copied_lines
+from carlead.llm.line_dedup import drop_copied_lines, most_changed, shared_words, trimmed, word_count, word_half_keys
 from carlead.llm.substring_dedup import drop_repeated_strings
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -209,3 +210,20 @@ COMMENT = "<p>I remember the flood of my childhood, when we rowed to school, and
 )
 def test_the_article_stays_and_what_surrounds_it_goes(page):
     assert main_text(page) == " ".join(re.findall("<p>(.*?)</p>", ARTICLE))
+
+
+def test_lines_are_trimmed_only_where_white_space_stands_at_an_end(spark):
+    ends = ["", " ", "\t\r", "\x0b ", "\x0c", " "]
+    lines = spark.createDataFrame([(a + middle + b,) for a in ends for b in ends for middle in ("", "é", "two words")], "line string")
+    found = lines.select("line", trimmed(F.col("line")).alias("trimmed")).collect()
+    assert all(row.trimmed == row.line.strip(" \t\n\x0b\x0c\r") for row in found)
+
+
+def test_a_line_has_one_key_a_side_unless_a_shorter_copy_would_share_fewer_words(spark):
+    lines = spark.createDataFrame([(" ".join(map(str, range(n))),) for n in range(5, 80)], "line string")
+    lines = lines.withColumn("words", word_count(F.col("line")))
+    shares = [shared_words(n) for n in (F.col("words"), F.col("words") - most_changed(F.col("words")))]
+    keys = lines.select("words", F.size(word_half_keys(F.col("line"), F.col("words"), 1)).alias("keys"), F.size(F.array_distinct(F.array(*shares))).alias("shares"))
+    rows = keys.collect()
+    assert [row.words for row in rows] == list(range(5, 80))
+    assert all(row["keys"] == row.shares for row in rows) and {row["keys"] for row in rows} == {1, 2}
