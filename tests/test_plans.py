@@ -3,11 +3,14 @@ and filters that reach the Parquet scan."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from carlead.jobs import analytics, builds, features, listings, outcomes, sellers
 from carlead.operators.vehicles import LISTING_VERSION_KEY
-from carlead.plans.tables import training_table
+from carlead.plans.tables import listings_with_days, seen_days, training_table
+from carlead.sources.catalog import write_parquet
 from carlead.sources.tables import Tables
 
 JOBS = [
@@ -125,3 +128,21 @@ def test_active_days_match_a_plain_comparison_without_a_nested_loop(spark):
     assert sorted((r.line, r.date_snapshot) for r in active.collect()) == sorted(expected)
     assert "NestedLoop" not in active._jdf.queryExecution().toString()
     assert active_interval_join(lines, calendar.limit(0), "start", "until").count() == 0
+
+
+def test_only_new_listings_carry_their_columns_through_the_day_count(spark, tmp_path):
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [
+        ("new", "a", day(3), day(2), True, "2024", "01", "3"),
+        ("new", "a", day(3), day(2), True, "2024", "01", "3"),
+        ("old", "b", day(5), day(2), True, "2024", "1", "05"),
+        ("offline", "c", day(7), day(6), False, "2024", "01", "07"),
+        ("no load day", "d", day(8), day(7), True, "2024", None, "08"),
+    ]
+    schema = "reference string, zip_code string, date_snapshot date, first_online_date date, f_status_online boolean"
+    snapshots = spark.createDataFrame(rows, f"{schema}, year string, month string, day string")
+    found, seen = listings_with_days(snapshots, day(1), day(31), ["reference", "zip_code"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "zip_code" not in plan.split("CollectMetrics")[1].split("+- Project [")[1].split("CASE WHEN")[0]
+    assert [tuple(row) for row in write_parquet(found, str(tmp_path / "found")).collect()] == [("new", "a")] * 2
+    assert {row[0] for row in seen_days(spark, seen).collect()} == {day(3), day(5)}
