@@ -228,3 +228,19 @@ def test_margins_follow_each_rows_path():
                 node = 2 * node + 1 + int(row[feature[node]] > threshold[node])
             expected += leaves[node - 7]
         assert margin == pytest.approx(expected)
+
+
+def test_leaves_are_found_in_blocks_of_rows(monkeypatch):
+    from carlead.models import boosting
+
+    monkeypatch.setattr(boosting, "ROWS_AT_ONCE", 7)
+    random = np.random.default_rng(3)
+    bins = random.integers(0, 64, (5, 40)).astype(np.uint8)
+    tree = boosting.Tree(random.integers(0, 5, 15), random.integers(0, 65, 15), np.arange(16.0))
+    expected = []
+    for row in bins.T:
+        node = 0
+        while node < 15:
+            node = 2 * node + 1 + int(row[tree.feature[node]] > tree.bin_[node])
+        expected.append(node - 15)
+    assert tree.leaf_of(bins).tolist() == expected
