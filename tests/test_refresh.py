@@ -44,3 +44,22 @@ def test_refresh_after_a_stop_and_a_rerun(spark, sf0001, tmp_path, monkeypatch):
     assert final, "weeks whose outcomes are final keep their files"
     with pytest.raises(ValueError):
         refresh_training_table(tables, location, middle, params)
+
+
+def test_daily_runs_read_only_the_last_days(spark, tmp_path, monkeypatch):
+    days = [dt.date(2024, 5, day) for day in range(1, 18)]
+    rows = [("L1", day, str(day.year), f"{day.month:02d}", str(day.day)) for day in days]
+    for name, key in (("listing_snapshots", "reference"), ("event_counters", "classified_ref")):
+        table = spark.createDataFrame(rows, f"{key} string, date_snapshot date, year string, month string, day string")
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    read = []
+
+    def refresh(tables, _location, until):
+        for rows in (tables.listing_snapshots, tables.event_counters):
+            read.append((until, {row.date_snapshot for row in rows.collect()}))
+        return spark.createDataFrame([], ", ".join(f"{name} string" for name in [*builds.TRAINING_SHOWN, COMPLETE]))
+
+    monkeypatch.setattr(builds, "refresh_training_table", refresh)
+    builds.training_table_daily_refresh(spark, str(tmp_path))
+    assert read[:2] == [(days[8], set(days))] * 2
+    assert read[2:] == [(day, set(days[9:16])) for day in days[9:16] for _ in range(2)]
